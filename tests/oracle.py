@@ -1,0 +1,65 @@
+"""Compare a Spark result with reference SQL run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = [
+    "fee_rows",
+    "doctors",
+    "facilities",
+    "facility_positions",
+    "position_staff",
+    "facility_updates",
+    "workbooks",
+    "message_templates",
+]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(value):
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+    if hasattr(value, "asDict"):
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, decimal.Decimal):
+        return int(value) if value == value.to_integral_value() else float(value)
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None) if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, float) and value.is_integer():
+        return int(value)
+    return value
+
+
+def spark_rows(df) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in df.collect())
+
+
+def duck_rows(con, sql: str) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in con.sql(sql).fetchall())
+
+
+def assert_same(df, con, sql: str):
+    got = spark_rows(df)
+    want = duck_rows(con, sql)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+        f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}"
+    )
