@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feelink.functions.text import INTEGER_TEXT, blank_to_null, lenient_integer, pad_code
 from feelink.schemas import CELL_COLUMNS
+from feelink.session import materialize
 
 PAYMENT_SHEET = "支払明細"
 START_ROW = 2
@@ -25,11 +26,14 @@ START_ROW = 2
 def sheet_rows(fee_rows: DataFrame, sheet: str = PAYMENT_SHEET, start_row: int = START_ROW) -> DataFrame:
     """Distinct raw rows of the named sheet from ``start_row`` on.
 
-    Files uploaded twice repeat their rows exactly, so one row is kept per
-    ``(source_file, sheet_row)``.  The sheet filter reaches the Parquet scan.
+    Files uploaded twice repeat their rows exactly (rows equal in file, sheet
+    and row number are copies), so a hash ``distinct`` over the projected
+    cells leaves one row per ``(source_file, sheet_row)``.  The sheet filter
+    and the projection reach the Parquet scan.
     """
     rows = fee_rows.filter((F.col("sheet_name") == F.lit(sheet)) & (F.col("sheet_row") >= F.lit(start_row)))
-    return rows.select("source_file", "sheet_row", *CELL_COLUMNS).dropDuplicates(["source_file", "sheet_row"])
+    # The cutoff reads these rows three ways; store them once.
+    return materialize(rows.select("source_file", "sheet_row", *CELL_COLUMNS).distinct())
 
 
 def _is_blank(c: str):

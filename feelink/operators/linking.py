@@ -33,6 +33,7 @@ from feelink.functions.text import concat_code, name_key
 from feelink.operators.ordering import asc_last, top_k_per_group
 from feelink.operators.substring import candidate_pairs
 from feelink.schemas import LINKED_COLUMNS, PAYMENT_FIELDS
+from feelink.session import materialize
 
 KEY = ["source_file", "row_id"]
 MAX_LISTED = 10
@@ -169,8 +170,10 @@ def link_plan(
         )
     else:
         site_rows = F.when(doc_matched, F.lit(1)).otherwise(unnamed_rows)
-    with_rows = with_doc.withColumn("site_rows", site_rows.cast("bigint")).withColumn(
-        "site_in_pass", F.col("site_rows") > 0
+    # The facility pass reads these rows twice (its search terms, and the
+    # join of the verdicts back), so the payment-level table is stored once.
+    with_rows = materialize(
+        with_doc.withColumn("site_rows", site_rows.cast("bigint")).withColumn("site_in_pass", F.col("site_rows") > 0)
     )
     terms = with_rows.filter("site_in_pass").select(F.col("site_name").alias("term")).distinct()
     stats = facility_term_stats(terms, facilities, literal)

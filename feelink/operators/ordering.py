@@ -3,7 +3,8 @@
 ``ordered_positions`` numbers rows 1..n in a total order without a window
 over the whole table: rows are range-partitioned and sorted, each partition
 counts its rows, and a row's position is the rows in earlier partitions plus
-its index inside its own.  Only one count per partition reaches the driver.
+its index inside its own.  The per-partition counts form a table with one
+row per partition, which is the only thing broadcast.
 
 ``top_k_per_group`` keeps the first ``k`` rows of each group.  It first keeps
 ``k`` rows per (group, salt) and only then ranks per group, so a group holding
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feelink.session import materialize
+
 _PARTITION_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -37,8 +40,11 @@ def ordered_positions(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input, the sizes below read it again,
+    # and the numbering reads it a third time: store it once.
+    stored = materialize(df)
     local = (
-        df.repartitionByRange(n, *order)
+        stored.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _PARTITION_BITS))

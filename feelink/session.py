@@ -56,3 +56,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     The name is unique; Spark's writers create the folder when they write.
     """
     return os.path.join(shared_dir(spark), "feelink", job, f"run-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` by a reliable checkpoint in the shared folder.
+
+    Used where one intermediate result feeds several consumers: they read
+    the stored copy instead of recomputing it, and a lost executor
+    recomputes from the checkpoint rather than from the raw inputs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
