@@ -172,4 +172,76 @@ def convert_columns(
 
 def yyyymmdd_date(c: Column) -> Column:
     """A yyyyMMdd number as a date; 0, NULL or an impossible date give NULL."""
-    return F.try_to_date(F.nullif(c, F.lit(0)).cast("string"), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.nullif(c, F.lit(0)).cast("string"), "yyyyMMdd")
+
+
+# Reference SQL (DuckDB) for the facility master changes.
+_MESSAGES = """
+msgs AS (SELECT DISTINCT update_id, account_id, lower(action) AS action, code_hi, code_lo, name, name_alt, name_kana,
+                deleted_ymd, sent_at FROM facility_updates)"""
+
+FACILITY_CHANGES_LATEST_SQL = (
+    "WITH"
+    + _MESSAGES
+    + """
+SELECT account_id, arg_max(update_id, (sent_at, update_id)) AS update_id, arg_max(action, (sent_at, update_id)) AS action,
+       arg_max(sent_at, (sent_at, update_id)) AS sent_at, count(*) AS messages
+FROM msgs WHERE account_id IS NOT NULL AND account_id <> 0 GROUP BY account_id"""
+)
+
+UPDATE_BY_KEY_SQL = (
+    "WITH"
+    + _MESSAGES
+    + """,
+latest AS (
+  SELECT account_id, arg_max({'code_hi': code_hi, 'code_lo': code_lo, 'name': name, 'name_alt': name_alt,
+         'name_kana': name_kana, 'deleted_ymd': deleted_ymd}, (sent_at, update_id)) AS v
+  FROM msgs WHERE action = 'save' AND account_id IS NOT NULL AND account_id <> 0 GROUP BY account_id
+)
+SELECT f.account_id,
+       CASE WHEN l.v IS NULL THEN f.code_hi ELSE l.v.code_hi END AS code_hi,
+       CASE WHEN l.v IS NULL THEN f.code_lo ELSE l.v.code_lo END AS code_lo,
+       CASE WHEN l.v IS NULL THEN f.name ELSE l.v.name END AS name,
+       CASE WHEN l.v IS NULL THEN f.name_alt ELSE l.v.name_alt END AS name_alt,
+       CASE WHEN l.v IS NULL THEN f.name_kana ELSE l.v.name_kana END AS name_kana,
+       CASE WHEN l.v IS NULL THEN f.deleted_ymd ELSE l.v.deleted_ymd END AS deleted_ymd
+FROM facilities f LEFT JOIN latest l USING (account_id)"""
+)
+
+UPDATE_WHERE_SQL = """
+SELECT account_id, code_hi, code_lo, name, name_alt, name_kana,
+       CASE WHEN name IS NULL AND (deleted_ymd IS NULL OR deleted_ymd = 0) THEN 20250131 ELSE deleted_ymd END AS deleted_ymd
+FROM facilities"""
+
+DELETE_ROWS_SQL = """
+SELECT * FROM facilities f
+WHERE f.account_id NOT IN (SELECT account_id FROM facility_updates WHERE lower(action) = 'delete'
+                           AND account_id IS NOT NULL)
+  AND NOT coalesce(f.deleted_ymd > 0 AND f.deleted_ymd < 20200101, false)"""
+
+_INSERTS = """,
+inserts AS (
+  SELECT (SELECT max(account_id) FROM facilities) + row_number() OVER (ORDER BY sent_at, update_id) AS account_id,
+         code_hi, code_lo, name, name_alt, name_kana, deleted_ymd
+  FROM msgs WHERE action = 'save' AND (account_id IS NULL OR account_id = 0)
+)"""
+
+TABLE_APPEND_KEYS_SQL = (
+    "WITH" + _MESSAGES + _INSERTS + "\nSELECT * FROM facilities UNION ALL SELECT * FROM inserts"
+)
+
+SAVE_ROWS_SQL = (
+    UPDATE_BY_KEY_SQL.replace("\nSELECT f.account_id,", _INSERTS + ",\nupdated AS (SELECT f.account_id,", 1)
+    + ")\nSELECT * FROM updated UNION ALL SELECT * FROM inserts"
+)
+
+CONFORM_SCHEMA_SQL = """
+SELECT coalesce(CAST(account_id AS BIGINT), 0) AS ACCOUNT_ID, code_hi AS Code_Hi, code_lo, name AS NAME, name_alt,
+       name_kana, coalesce(CAST(deleted_ymd AS INTEGER), 0) AS deleted_ymd, CAST(NULL AS VARCHAR) AS region
+FROM facility_updates"""
+
+COLUMN_CONVERTERS_SQL = """
+SELECT contact_id, payee_code, name, nullif(replace(replace(name, ' ', ''), '　', ''), '') AS name_key, name_kana,
+       CAST(try_strptime(CAST(nullif(deleted_ymd, 0) AS VARCHAR), '%Y%m%d') AS DATE) AS deleted_on,
+       deleted_ymd IS NULL OR deleted_ymd = 0 AS is_active
+FROM doctors"""

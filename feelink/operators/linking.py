@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feelink.functions.text import concat_code, name_key
+from feelink.operators import cleaning
 from feelink.operators.ordering import asc_last, top_k_per_group
 from feelink.operators.substring import candidate_pairs
 from feelink.schemas import LINKED_COLUMNS, PAYMENT_FIELDS
@@ -465,3 +466,148 @@ def link_counts(plan: DataFrame) -> DataFrame:
         "payee_by_name_matched", "payee_by_name_not_found", "payee_by_name_ambiguous",
         "site_by_name_matched", "site_by_name_not_found", "site_by_name_ambiguous",
     ]])
+
+
+# Reference SQL (DuckDB) for linking, continuing the clean-payment CTEs.  It
+# follows the passes literally: it joins rows to candidates and counts the
+# joined rows per payment, and it compares every facility name with LIKE.
+LINKED_CTES = r""",
+doc_active AS (
+  SELECT contact_id, payee_code, name, name_kana,
+         nullif(replace(replace(name, ' ', ''), '　', ''), '') AS name_key
+  FROM doctors WHERE (deleted_ymd IS NULL OR deleted_ymd = 0) AND payee_code IS NOT NULL
+),
+fac_active AS (
+  SELECT account_id, code_hi, code_lo, nullif(coalesce(code_hi, '') || coalesce(code_lo, ''), '') AS site_code,
+         name, name_alt, name_kana
+  FROM facilities WHERE deleted_ymd IS NULL OR deleted_ymd = 0
+),
+step1 AS (
+  SELECT p.source_file, p.row_id, p.payee_code, p.payee_name, p.site_code, p.site_name, p.dept, p.title,
+         p.category, p.amount, p.reported_count,
+         d.contact_id AS m_contact_id, d.payee_code AS m_payee_code, d.name AS m_payee_name,
+         d.name_kana AS m_payee_kana, f.account_id AS m_account_id, f.site_code AS m_site_code,
+         f.name AS m_site_name, f.name_alt AS m_site_name_alt, f.name_kana AS m_site_kana
+  FROM payments p
+  LEFT JOIN doc_active d ON d.payee_code = p.payee_code
+  LEFT JOIN fac_active f ON f.code_hi IS NOT NULL AND f.code_lo IS NOT NULL AND f.code_hi || f.code_lo = p.site_code
+),
+doc_pairs AS (
+  SELECT s.source_file, s.row_id, c.contact_id, c.payee_code, c.name, c.name_key
+  FROM step1 s
+  LEFT JOIN doc_active c ON c.name_key = nullif(replace(replace(s.payee_name, ' ', ''), '　', ''), '')
+  WHERE s.m_contact_id IS NULL
+),
+doc_match AS (
+  SELECT source_file, row_id, count(*) AS joined,
+         CASE WHEN count(*) = 1 AND count(contact_id) = 1 THEN 'matched'
+              WHEN count(*) = 1 THEN 'not_found' ELSE 'ambiguous' END AS status,
+         CASE WHEN count(*) = 1 AND count(contact_id) = 1 THEN min(contact_id) END AS contact_id
+  FROM doc_pairs GROUP BY source_file, row_id
+),
+step2 AS (
+  SELECT s.source_file, s.row_id, s.payee_code, s.payee_name, s.site_code, s.site_name, s.dept, s.title,
+         s.category, s.amount, s.reported_count,
+         CASE WHEN m.status = 'matched' THEN d.contact_id ELSE s.m_contact_id END AS m_contact_id,
+         CASE WHEN m.status = 'matched' THEN d.payee_code ELSE s.m_payee_code END AS m_payee_code,
+         CASE WHEN m.status = 'matched' THEN d.name ELSE s.m_payee_name END AS m_payee_name,
+         CASE WHEN m.status = 'matched' THEN d.name_kana ELSE s.m_payee_kana END AS m_payee_kana,
+         CASE WHEN m.status = 'matched' THEN 0 ELSE s.m_account_id END AS m_account_id,
+         CASE WHEN m.status = 'matched' THEN NULL ELSE s.m_site_code END AS m_site_code,
+         CASE WHEN m.status = 'matched' THEN NULL ELSE s.m_site_name END AS m_site_name,
+         CASE WHEN m.status = 'matched' THEN NULL ELSE s.m_site_name_alt END AS m_site_name_alt,
+         CASE WHEN m.status = 'matched' THEN NULL ELSE s.m_site_kana END AS m_site_kana
+  FROM step1 s
+  LEFT JOIN doc_match m USING (source_file, row_id)
+  LEFT JOIN doc_active d ON m.status = 'matched' AND d.contact_id = m.contact_id
+),
+site_pairs AS (
+  SELECT s.source_file, s.row_id, s.site_name, f.account_id, f.site_code, f.name
+  FROM step2 s
+  LEFT JOIN fac_active f ON f.name IS NOT NULL AND f.name LIKE '%' || coalesce(s.site_name, '') || '%'
+  WHERE s.m_site_name IS NULL
+),
+site_match AS (
+  SELECT source_file, row_id, count(*) AS joined,
+         CASE WHEN count(*) = 1 AND count(account_id) = 1 AND min(site_code) IS NOT NULL THEN 'matched'
+              WHEN count(*) = 1 THEN 'not_found' ELSE 'ambiguous' END AS status,
+         CASE WHEN count(*) = 1 AND count(account_id) = 1 AND min(site_code) IS NOT NULL THEN min(account_id) END
+           AS account_id
+  FROM site_pairs GROUP BY source_file, row_id
+),
+linked AS (
+  SELECT s.source_file, s.row_id, s.payee_code, s.payee_name, s.site_code, s.site_name, s.dept, s.title,
+         s.category, s.amount, s.reported_count, s.m_contact_id, s.m_payee_code, s.m_payee_name, s.m_payee_kana,
+         CASE WHEN m.status = 'matched' THEN f.account_id ELSE s.m_account_id END AS m_account_id,
+         CASE WHEN m.status = 'matched' THEN f.site_code ELSE s.m_site_code END AS m_site_code,
+         CASE WHEN m.status = 'matched' THEN f.name ELSE s.m_site_name END AS m_site_name,
+         CASE WHEN m.status = 'matched' THEN f.name_alt ELSE s.m_site_name_alt END AS m_site_name_alt,
+         CASE WHEN m.status = 'matched' THEN f.name_kana ELSE s.m_site_kana END AS m_site_kana
+  FROM step2 s
+  LEFT JOIN site_match m USING (source_file, row_id)
+  LEFT JOIN fac_active f ON m.status = 'matched' AND f.account_id = m.account_id
+)"""
+
+LINKED_SQL = "WITH" + cleaning.CLEAN_PAYMENTS_CTES + LINKED_CTES + "\nSELECT * FROM linked"
+
+DOCTOR_NAME_MATCH_SQL = (
+    "WITH" + cleaning.CLEAN_PAYMENTS_CTES + LINKED_CTES + "\nSELECT source_file, row_id, status, joined, contact_id FROM doc_match"
+)
+
+FACILITY_NAME_MATCH_SQL = (
+    "WITH" + cleaning.CLEAN_PAYMENTS_CTES + LINKED_CTES + "\nSELECT source_file, row_id, status, joined, account_id FROM site_match"
+)
+
+DOCTOR_NAME_CANDIDATES_SQL = (
+    "WITH"
+    + cleaning.CLEAN_PAYMENTS_CTES
+    + LINKED_CTES
+    + """
+SELECT DISTINCT p.source_file, p.row_id, p.name_key, p.contact_id, p.payee_code, p.name
+FROM doc_pairs p WHERE p.contact_id IS NOT NULL"""
+)
+
+FACILITY_SUBSTRING_CANDIDATES_SQL = (
+    "WITH"
+    + cleaning.CLEAN_PAYMENTS_CTES
+    + LINKED_CTES
+    + """
+SELECT DISTINCT t.site_name AS term, f.account_id, f.site_code, f.name
+FROM (SELECT DISTINCT site_name FROM step2 WHERE m_site_name IS NULL AND site_name IS NOT NULL) t
+JOIN fac_active f ON f.name IS NOT NULL AND f.name LIKE '%' || t.site_name || '%'"""
+)
+
+SUBSTRING_CANDIDATE_COUNTS_SQL = (
+    "WITH"
+    + cleaning.CLEAN_PAYMENTS_CTES
+    + LINKED_CTES
+    + """,
+terms AS (
+  SELECT site_name AS term, count(DISTINCT (source_file, row_id)) AS payments
+  FROM step2 WHERE m_site_name IS NULL GROUP BY site_name
+),
+cands AS (
+  SELECT t.term, f.account_id FROM terms t
+  JOIN fac_active f ON f.name IS NOT NULL AND f.name LIKE '%' || coalesce(t.term, '') || '%'
+)
+SELECT t.term, (SELECT count(*) FROM cands c WHERE c.term IS NOT DISTINCT FROM t.term) AS candidates,
+       t.payments,
+       CASE WHEN (SELECT count(*) FROM cands c WHERE c.term IS NOT DISTINCT FROM t.term) = 1
+            THEN (SELECT min(account_id) FROM cands c WHERE c.term IS NOT DISTINCT FROM t.term) END AS sole_account_id
+FROM terms t"""
+)
+
+QUALITY_GATE_SQL = (
+    "WITH"
+    + cleaning.CLEAN_PAYMENTS_CTES
+    + LINKED_CTES
+    + """,
+g AS (
+  SELECT (SELECT count(*) FROM payments) AS payments,
+         (SELECT count(*) FROM doc_match WHERE status <> 'matched') AS payee_warnings,
+         (SELECT count(*) FROM site_match WHERE status <> 'matched') AS site_warnings
+)
+SELECT payments, payee_warnings, site_warnings, payments > 0 AND site_warnings = 0 AS passed,
+       (payments > 0 AND site_warnings = 0) OR payments > 0 AS proceed
+FROM g"""
+)

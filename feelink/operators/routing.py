@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feelink.functions.text import bundle_file_name
 from feelink.operators.linking import coded_facilities
 from feelink.operators.ordering import asc_last, ordered_positions
+from feelink.operators.summary import SUMMARY_CTES
 from feelink.schemas import REPORT_COLUMNS, ROUTING_COLUMNS
 
 DEFAULT_AS_OF = "202412"
@@ -205,3 +206,107 @@ def territory_coverage(facilities: DataFrame, positions: DataFrame, staff: DataF
         F.count_distinct("position_code").cast("bigint").alias("positions"),
         F.count_distinct(F.when(F.col("staffed").isNull(), F.col("position_code"))).cast("bigint").alias("unstaffed"),
     )
+
+
+# Reference SQL (DuckDB) for routing, continuing the summary CTEs, with
+# as_of = '202412'.
+MONTH_CTE = """,
+month AS (
+  SELECT max(yearmon) AS yearmon FROM (SELECT DISTINCT yearmon FROM facility_positions) p
+  WHERE yearmon <= '202412' AND yearmon IN (SELECT yearmon FROM position_staff)
+)"""
+
+LATEST_COMMON_SNAPSHOT_SQL = "WITH" + MONTH_CTE.lstrip(",") + "\nSELECT yearmon FROM month"
+
+
+def _report_sql(condition: str) -> str:
+    return (
+        SUMMARY_CTES
+        + MONTH_CTE
+        + f""",
+terr AS (
+  SELECT DISTINCT site_code, area_code, position_code FROM facility_positions
+  WHERE yearmon = (SELECT yearmon FROM month)
+),
+routed AS (
+  SELECT s.payee_code, s.site_code, s.payee_name, s.payee_kana, s.site_name, s.site_kana, s.dept, s.category,
+         s.payment_count, s.total_amount, t.area_code, t.position_code, p.rep_name, p.area_name, p.branch_name,
+         p.district_name
+  FROM summary s
+  JOIN terr t ON t.site_code = s.site_code
+  JOIN position_staff p ON p.yearmon = (SELECT yearmon FROM month) AND p.area_code = t.area_code
+       AND p.position_code = t.position_code
+  WHERE s.site_count {condition}
+),
+report AS (
+  SELECT row_number() OVER (ORDER BY payee_code ASC NULLS LAST, site_code ASC NULLS LAST, area_code ASC NULLS LAST,
+         position_code ASC NULLS LAST, category ASC NULLS LAST, payee_name ASC NULLS LAST, payee_kana ASC NULLS LAST,
+         site_name ASC NULLS LAST, site_kana ASC NULLS LAST, dept ASC NULLS LAST, payment_count ASC NULLS LAST,
+         total_amount ASC NULLS LAST, rep_name ASC NULLS LAST, area_name ASC NULLS LAST, branch_name ASC NULLS LAST,
+         district_name ASC NULLS LAST) AS report_pos, *
+  FROM routed
+)"""
+    )
+
+
+DISTRICT_REPORT_CTES = _report_sql("= 1")
+REP_REPORT_CTES = _report_sql("> 1")
+DISTRICT_REPORT_SQL = DISTRICT_REPORT_CTES + "\nSELECT * FROM report"
+REP_REPORT_SQL = REP_REPORT_CTES + "\nSELECT * FROM report"
+
+_ROWS_LIST = """list({'payee_name': payee_name, 'payee_kana': payee_kana, 'site_name': site_name, 'site_kana': site_kana,
+              'dept': dept, 'category': category, 'payment_count': payment_count, 'total_amount': total_amount}
+              ORDER BY report_pos)"""
+
+
+def _file_name_sql(parts: list[str]) -> str:
+    joined = " || '-' || ".join(f"coalesce({p}, '')" for p in parts)
+    return f"replace(replace(replace({joined}, ' ', '_'), '/', ''), '\\', '') || '.xlsx'"
+
+
+DISTRICT_BUNDLES_SQL = (
+    DISTRICT_REPORT_CTES
+    + f"""
+SELECT area_code, branch_name, district_name,
+       arg_min({_file_name_sql(["area_name", "branch_name", "district_name"])}, report_pos) AS file_name,
+       count(*) AS row_count, {_ROWS_LIST} AS rows
+FROM report GROUP BY area_code, branch_name, district_name"""
+)
+
+REP_BUNDLES_SQL = (
+    REP_REPORT_CTES
+    + f"""
+SELECT area_code, position_code,
+       arg_min({_file_name_sql(["area_name", "branch_name", "district_name", "rep_name"])}, report_pos) AS file_name,
+       count(*) AS row_count, {_ROWS_LIST} AS rows
+FROM report GROUP BY area_code, position_code"""
+)
+
+SUMMARY_ROUTE_FLAGS_SQL = (
+    SUMMARY_CTES
+    + MONTH_CTE
+    + """,
+terr AS (SELECT DISTINCT site_code, area_code, position_code FROM facility_positions
+         WHERE yearmon = (SELECT yearmon FROM month)),
+staffed AS (SELECT DISTINCT t.site_code FROM terr t JOIN position_staff p ON p.yearmon = (SELECT yearmon FROM month)
+            AND p.area_code = t.area_code AND p.position_code = t.position_code)
+SELECT s.payee_code, s.payee_name, s.payee_kana, s.site_code, s.site_name, s.site_kana, s.category,
+       CASE WHEN s.site_count = 1 THEN 'district' WHEN s.site_count > 1 THEN 'rep' END AS route,
+       s.site_code IN (SELECT site_code FROM terr) AS has_territory,
+       s.site_code IN (SELECT site_code FROM staffed) AS has_staff,
+       s.site_count IS NOT NULL AND s.site_code IN (SELECT site_code FROM staffed) AS routed
+FROM summary s"""
+)
+
+TERRITORY_COVERAGE_SQL = """
+WITH known AS (
+  SELECT DISTINCT code_hi || code_lo AS site_code FROM facilities
+  WHERE (deleted_ymd IS NULL OR deleted_ymd = 0) AND code_hi IS NOT NULL AND code_lo IS NOT NULL
+)
+SELECT p.yearmon, p.area_code, count(DISTINCT p.site_code) AS sites,
+       count(DISTINCT p.site_code) FILTER (WHERE p.site_code NOT IN (SELECT site_code FROM known)) AS unknown_sites,
+       count(DISTINCT p.position_code) AS positions,
+       count(DISTINCT p.position_code) FILTER (WHERE NOT EXISTS (
+         SELECT 1 FROM position_staff s WHERE s.yearmon = p.yearmon AND s.area_code = p.area_code
+           AND s.position_code = p.position_code)) AS unstaffed
+FROM facility_positions p GROUP BY p.yearmon, p.area_code"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feelink.operators import cleaning, linking
 from feelink.operators.ordering import asc_last, ordered_positions
 from feelink.schemas import SUMMARY_COLUMNS
 
@@ -104,3 +105,72 @@ def nested_join(doctors: DataFrame, linked: DataFrame) -> DataFrame:
     return active.join(payments, "contact_id", "left").select(
         "contact_id", "payee_code", "name", F.coalesce(F.col("payments"), empty).alias("payments")
     )
+
+
+def _summary_sql(by_code: bool) -> str:
+    group = "category, n, m_payee_code" if by_code else "category, n"
+    code_join = " AND t.m_payee_code IS NOT DISTINCT FROM r.m_payee_code" if by_code else ""
+    return (
+        "WITH"
+        + cleaning.CLEAN_PAYMENTS_CTES
+        + linking.LINKED_CTES
+        + f""",
+reported AS (SELECT *, coalesce(m_payee_name, payee_name) AS n FROM linked WHERE m_site_code IS NOT NULL),
+totals AS (
+  SELECT {group}, count(*) AS payment_count, CAST(sum(amount) AS BIGINT) AS total_amount,
+         count(DISTINCT m_site_code) AS site_count
+  FROM reported GROUP BY {group}
+),
+depts AS (
+  SELECT m_payee_code, m_site_code, max(dept) AS dept FROM linked
+  WHERE m_payee_code IS NOT NULL AND m_site_code IS NOT NULL GROUP BY m_payee_code, m_site_code
+),
+summary AS (
+  SELECT DISTINCT r.m_payee_code AS payee_code, r.n AS payee_name, r.m_payee_kana AS payee_kana,
+         r.m_site_code AS site_code, r.m_site_name AS site_name, r.m_site_kana AS site_kana, d.dept, r.category,
+         t.payment_count, t.total_amount, CASE WHEN r.category IS NULL THEN NULL ELSE t.site_count END AS site_count
+  FROM reported r
+  JOIN totals t ON t.category IS NOT DISTINCT FROM r.category AND t.n = r.n{code_join}
+  LEFT JOIN depts d ON d.m_payee_code = r.m_payee_code AND d.m_site_code = r.m_site_code
+)"""
+    )
+
+
+# Reference SQL (DuckDB): the summary keyed by category and display name, and
+# by code as well.  ``SUMMARY_CTES`` ends with the ``summary`` view.
+SUMMARY_CTES = _summary_sql(False)
+PAYMENT_SUMMARY_SQL = SUMMARY_CTES + "\nSELECT * FROM summary"
+PAYMENT_SUMMARY_BY_CODE_SQL = _summary_sql(True) + "\nSELECT * FROM summary"
+
+PAGINATE_SQL = (
+    SUMMARY_CTES
+    + """,
+ordered AS (
+  SELECT row_number() OVER (ORDER BY category ASC NULLS LAST, payee_code ASC NULLS LAST, payee_name ASC NULLS LAST,
+         payee_kana ASC NULLS LAST, site_code ASC NULLS LAST, site_name ASC NULLS LAST, site_kana ASC NULLS LAST,
+         dept ASC NULLS LAST, payment_count ASC NULLS LAST, total_amount ASC NULLS LAST, site_count ASC NULLS LAST)
+         AS pos, *
+  FROM summary
+)
+SELECT pos, payee_code, payee_name, payee_kana, site_code, site_name, site_kana, dept, category, payment_count,
+       total_amount, site_count, (SELECT count(*) FROM summary) AS total_items,
+       CAST(ceil((SELECT count(*) FROM summary) / 50.0) AS BIGINT) AS total_pages
+FROM ordered WHERE pos BETWEEN 101 AND 150"""
+)
+
+NESTED_JOIN_SQL = (
+    "WITH"
+    + cleaning.CLEAN_PAYMENTS_CTES
+    + linking.LINKED_CTES
+    + """,
+per_doctor AS (
+  SELECT m_contact_id AS contact_id,
+         list({'source_file': source_file, 'row_id': row_id, 'category': category, 'amount': amount}
+              ORDER BY source_file, row_id) AS payments
+  FROM (SELECT DISTINCT m_contact_id, source_file, row_id, category, amount FROM linked WHERE m_contact_id IS NOT NULL)
+  GROUP BY m_contact_id
+)
+SELECT d.contact_id, d.payee_code, d.name, coalesce(p.payments, []) AS payments
+FROM doctors d LEFT JOIN per_doctor p USING (contact_id)
+WHERE d.deleted_ymd IS NULL OR d.deleted_ymd = 0"""
+)

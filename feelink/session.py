@@ -59,11 +59,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Cut the lineage of ``df`` by a reliable checkpoint in the shared folder.
+    """Cut the lineage of ``df`` by writing it as a table in the shared folder.
 
     Used where one intermediate result feeds several consumers: they read
     the stored copy instead of recomputing it, and a lost executor
-    recomputes from the checkpoint rather than from the raw inputs.
+    recomputes from the stored table rather than from the raw inputs.  A
+    Parquet write computes the input once (an eager RDD checkpoint would
+    compute it twice) and keeps it columnar for the readers.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "feelink", "stage", f"t-{uuid.uuid4().hex}")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

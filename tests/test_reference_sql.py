@@ -1,0 +1,57 @@
+"""Every query with reference SQL gives the same rows as DuckDB running it."""
+
+from __future__ import annotations
+
+import pytest
+
+from feelink.operators import changes, cleaning, linking, reports, routing, summary
+from feelink.plans import jobs
+from tests.oracle import assert_same, duck
+
+CASES = {
+    "link_masters": (jobs.link_masters, linking.LINKED_SQL),
+    "doctor_name_match": (jobs.doctor_name_match, linking.DOCTOR_NAME_MATCH_SQL),
+    "facility_name_match": (jobs.facility_name_match, linking.FACILITY_NAME_MATCH_SQL),
+    "doctor_name_candidates": (jobs.doctor_name_candidates, linking.DOCTOR_NAME_CANDIDATES_SQL),
+    "facility_substring_candidates": (jobs.facility_substring_candidates, linking.FACILITY_SUBSTRING_CANDIDATES_SQL),
+    "substring_candidate_counts": (jobs.substring_candidate_counts, linking.SUBSTRING_CANDIDATE_COUNTS_SQL),
+    "quality_gate": (jobs.quality_gate, linking.QUALITY_GATE_SQL),
+    "payment_summary": (jobs.payment_summary, summary.PAYMENT_SUMMARY_SQL),
+    "payment_summary_by_code": (jobs.payment_summary_by_code, summary.PAYMENT_SUMMARY_BY_CODE_SQL),
+    "paginate": (jobs.paginate, summary.PAGINATE_SQL),
+    "nested_join": (jobs.nested_join, summary.NESTED_JOIN_SQL),
+    "latest_common_snapshot": (jobs.latest_common_snapshot, routing.LATEST_COMMON_SNAPSHOT_SQL),
+    "district_report": (jobs.district_report, routing.DISTRICT_REPORT_SQL),
+    "rep_report": (jobs.rep_report, routing.REP_REPORT_SQL),
+    "district_bundles": (jobs.district_bundles, routing.DISTRICT_BUNDLES_SQL),
+    "rep_bundles": (jobs.rep_bundles, routing.REP_BUNDLES_SQL),
+    "summary_route_flags": (jobs.summary_route_flags, routing.SUMMARY_ROUTE_FLAGS_SQL),
+    "territory_coverage": (jobs.territory_coverage, routing.TERRITORY_COVERAGE_SQL),
+    "single_lookup": (jobs.single_lookup, reports.SINGLE_LOOKUP_SQL),
+    "duplicate_master_codes": (jobs.duplicate_master_codes, reports.DUPLICATE_MASTER_CODES_SQL),
+    "namesake_doctors": (jobs.namesake_doctors, reports.NAMESAKE_DOCTORS_SQL),
+    "unlinked_payments": (jobs.unlinked_payments, reports.UNLINKED_PAYMENTS_SQL),
+    "file_match_report": (jobs.file_match_report, reports.FILE_MATCH_REPORT_SQL),
+    "lost_site_matches": (jobs.lost_site_matches, reports.LOST_SITE_MATCHES_SQL),
+    "facility_changes_latest": (jobs.facility_changes_latest, changes.FACILITY_CHANGES_LATEST_SQL),
+    "update_by_key": (jobs.update_by_key, changes.UPDATE_BY_KEY_SQL),
+    "update_where": (jobs.update_where, changes.UPDATE_WHERE_SQL),
+    "delete_rows": (jobs.delete_rows, changes.DELETE_ROWS_SQL),
+    "save_rows": (jobs.save_rows, changes.SAVE_ROWS_SQL),
+    "table_append_keys": (jobs.table_append_keys, changes.TABLE_APPEND_KEYS_SQL),
+    "conform_schema": (jobs.conform_schema, changes.CONFORM_SCHEMA_SQL),
+    "column_converters": (jobs.column_converters, changes.COLUMN_CONVERTERS_SQL),
+    "clean_payments": (jobs.clean_payments, cleaning.CLEAN_PAYMENTS_SQL),
+}
+
+
+@pytest.fixture(scope="module")
+def connections(data_root):
+    return {folder: duck(f"{data_root}/{folder}") for folder in ("sf0.001", "odd")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, data_root, connections, folder, name):
+    job, sql = CASES[name]
+    assert_same(job(spark, f"{data_root}/{folder}"), connections[folder], sql)
