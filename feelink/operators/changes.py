@@ -175,7 +175,7 @@ def yyyymmdd_date(c: Column) -> Column:
     return F.try_to_date(F.nullif(c, F.lit(0)).cast("string"), "yyyyMMdd")
 
 
-# Reference SQL (DuckDB) for the facility master changes.
+# Check SQL (DuckDB) for the facility master changes.
 _MESSAGES = """
 msgs AS (SELECT DISTINCT update_id, account_id, lower(action) AS action, code_hi, code_lo, name, name_alt, name_kana,
                 deleted_ymd, sent_at FROM facility_updates)"""

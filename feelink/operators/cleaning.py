@@ -177,7 +177,7 @@ def payments_by_category(payments: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the clean payment rows.  It finds the cutoff by
+# Check SQL (DuckDB) for the clean payment rows.  It finds the cutoff by
 # brute force: the first blank name, or the first row number in 2..last that
 # the file lacks.
 CLEAN_PAYMENTS_CTES = r"""

@@ -8,8 +8,8 @@ Linking runs in three passes, in this order:
 2. **Doctors by name.**  Payments with no doctor after pass 1 are compared by
    name key (the name without ASCII and ideographic spaces).  A payment with
    exactly one linked row and exactly one candidate is ``matched``; it takes
-   the doctor and, as the original system did, loses its facility link
-   (``keep_site_match=True`` keeps it instead).
+   the doctor and, because the match rewrites the whole row, loses its
+   facility link (``keep_site_match=True`` keeps it instead).
 3. **Facilities by name.**  Rows still without a master facility name are
    searched by substring of facility names (see ``substring``).  The same
    one-row, one-candidate rule applies, and a candidate without a code is
@@ -468,7 +468,7 @@ def link_counts(plan: DataFrame) -> DataFrame:
     ]])
 
 
-# Reference SQL (DuckDB) for linking, continuing the clean-payment CTEs.  It
+# Check SQL (DuckDB) for linking, continuing the clean-payment CTEs.  It
 # follows the passes literally: it joins rows to candidates and counts the
 # joined rows per payment, and it compares every facility name with LIKE.
 LINKED_CTES = r""",

@@ -208,7 +208,7 @@ def territory_coverage(facilities: DataFrame, positions: DataFrame, staff: DataF
     )
 
 
-# Reference SQL (DuckDB) for routing, continuing the summary CTEs, with
+# Check SQL (DuckDB) for routing, continuing the summary CTEs, with
 # as_of = '202412'.
 MONTH_CTE = """,
 month AS (

@@ -1,8 +1,8 @@
 """Payment summaries per category and doctor, and views of them.
 
-The summary keeps the original system's grouping: counts and totals are per
-category and doctor *display name* (the master's name, else the sheet's), so
-namesakes share one total and every facility row repeats it.
+Counts and totals are grouped per category and doctor *display name* (the
+master's name, else the sheet's), so namesakes share one total and every
+facility row repeats it.
 ``payment_summary_by_code`` adds the doctor code to the group.
 
 Totals are grouped aggregates joined back to the distinct report rows rather
@@ -136,7 +136,7 @@ summary AS (
     )
 
 
-# Reference SQL (DuckDB): the summary keyed by category and display name, and
+# Check SQL (DuckDB): the summary keyed by category and display name, and
 # by code as well.  ``SUMMARY_CTES`` ends with the ``summary`` view.
 SUMMARY_CTES = _summary_sql(False)
 PAYMENT_SUMMARY_SQL = SUMMARY_CTES + "\nSELECT * FROM summary"

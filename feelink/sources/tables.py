@@ -80,3 +80,42 @@ def append_table(df: DataFrame, path: str) -> DataFrame:
 def written_rows(stored: DataFrame) -> int:
     """Rows in a stored table, from the Parquet footers where possible."""
     return stored.count()
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    declared: T.StructType,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a database table through JDBC, split into parallel range reads.
+
+    With ``partition_column`` and bounds, each of ``num_partitions`` tasks
+    reads one range of the column; without them the table arrives in one
+    task.  The declared schema is checked as for Parquet tables.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions or 1)
+        )
+    return check_schema(reader.load(), declared, table)
+
+
+def overwrite_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Replace a database table's rows, keeping its definition (truncate, then insert)."""
+    writer = df.write.format("jdbc").mode("overwrite").option("url", url).option("dbtable", table)
+    writer = writer.option("truncate", "true")
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()

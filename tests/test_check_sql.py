@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB running it."""
+"""Every query with check SQL gives the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from feelink.operators import changes, cleaning, linking, reports, routing, summary
 from feelink.plans import jobs
-from tests.oracle import assert_same, duck
+from tests.duck import assert_same, duck
 
 CASES = {
     "link_masters": (jobs.link_masters, linking.LINKED_SQL),
@@ -52,6 +52,6 @@ def connections(data_root):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, connections, folder, name):
+def test_query_matches_check_sql(spark, data_root, connections, folder, name):
     job, sql = CASES[name]
     assert_same(job(spark, f"{data_root}/{folder}"), connections[folder], sql)

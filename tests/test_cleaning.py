@@ -6,7 +6,7 @@ import pytest
 
 from feelink.operators import cleaning
 from feelink.sources.tables import read_table
-from tests.oracle import assert_same, duck
+from tests.duck import assert_same, duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -110,3 +110,15 @@ def test_dates_from_numbers(spark):
 def test_active_marker(spark):
     df = spark.createDataFrame([(0,), (None,), (20200101,)], "deleted_ymd INT")
     assert [r.a for r in df.select(linking.is_active().alias("a")).collect()] == [True, True, False]
+
+
+def test_filters(spark):
+    from feelink.operators import filters
+
+    df = spark.createDataFrame([("202412", "A1"), ("202411", "A2"), ("202412", "A3")], "yearmon STRING, area STRING")
+    assert filters.where_values(df, {"yearmon": "202412", "area": ["A1", "A2"]}).count() == 1
+    keys = spark.createDataFrame([("A1",), ("A1",)], "area STRING")
+    assert [r.area for r in filters.keep_existing(df, keys, ["area"]).collect()] == ["A1"]
+    assert filters.keep_existing(df, keys, ["area"], exists=False).count() == 2
+    flagged = {r.area: r.exists for r in filters.flag_existing(df, keys, ["area"]).collect()}
+    assert flagged == {"A1": True, "A2": False, "A3": False}
