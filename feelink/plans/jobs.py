@@ -89,16 +89,16 @@ def masters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def plan(spark: SparkSession, data_dir: str, literal: bool = False, keep_site_match: bool = False) -> DataFrame:
-    """The per-payment link plan, checkpointed: every report reads it."""
+    """The per-payment link plan."""
     doctors, facilities = masters(spark, data_dir)
-    return materialize(linking.link_plan(payments(spark, data_dir), doctors, facilities, literal, keep_site_match))
+    return linking.link_plan(payments(spark, data_dir), doctors, facilities, literal, keep_site_match)
 
 
 def linked(spark: SparkSession, data_dir: str, keep_site_match: bool = False) -> DataFrame:
-    """The linked table, checkpointed: the summary reads it three ways."""
+    """The linked table."""
     doctors, facilities = masters(spark, data_dir)
     p = plan(spark, data_dir, keep_site_match=keep_site_match)
-    return materialize(linking.linked_rows(p, doctors, facilities, keep_site_match))
+    return linking.linked_rows(p, doctors, facilities, keep_site_match)
 
 
 def link_masters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +150,8 @@ def quality_gate(spark: SparkSession, data_dir: str, ignore_warn: bool = True) -
 
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.payment_summary(linked(spark, data_dir))
+    """The summary; it reads the linked table three ways, so that is stored first."""
+    return summary.payment_summary(materialize(linked(spark, data_dir)))
 
 
 def stored_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +160,7 @@ def stored_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_summary_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.payment_summary(linked(spark, data_dir), by_code=True)
+    return summary.payment_summary(materialize(linked(spark, data_dir)), by_code=True)
 
 
 def paginate(spark: SparkSession, data_dir: str, page: int = 3, items_per_page: int = 50) -> DataFrame:
@@ -181,7 +182,15 @@ def latest_common_snapshot(spark: SparkSession, data_dir: str, as_of: str = DEFA
     return routing.latest_common_snapshot(*snapshots(spark, data_dir), as_of)
 
 
+def route_report(spark: SparkSession, data_dir: str, route: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One route's report over the data folder's payment summary."""
+    positions, staff = snapshots(spark, data_dir)
+    month = routing.chosen_month(positions, staff, as_of)
+    return routing.route_report(stored_summary(spark, data_dir), positions, staff, month, route)
+
+
 def reports_for(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Both routes' reports from one stored summary."""
     positions, staff = snapshots(spark, data_dir)
     month = routing.chosen_month(positions, staff, as_of)
     summ = stored_summary(spark, data_dir)
@@ -192,11 +201,11 @@ def reports_for(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
 
 
 def district_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports_for(spark, data_dir)[0]
+    return route_report(spark, data_dir, "district")
 
 
 def rep_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports_for(spark, data_dir)[1]
+    return route_report(spark, data_dir, "rep")
 
 
 def district_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +286,7 @@ def run_metrics(
 def run_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     positions, staff = snapshots(spark, data_dir)
     month = routing.chosen_month(positions, staff, as_of)
-    p = plan(spark, data_dir)
+    p = materialize(plan(spark, data_dir))
     doctors, facilities = masters(spark, data_dir)
     summ = materialize(summary.payment_summary(materialize(linking.linked_rows(p, doctors, facilities))))
     district = routing.route_report(summ, positions, staff, month, "district")

@@ -70,4 +70,4 @@ def materialize(df):
     spark = df.sparkSession
     path = os.path.join(shared_dir(spark), "feelink", "stage", f"t-{uuid.uuid4().hex}")
     df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

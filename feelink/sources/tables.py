@@ -68,7 +68,8 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    return (reader.parquet(path) if partition_by else reader.schema(df.schema).parquet(path))
 
 
 def append_table(df: DataFrame, path: str) -> DataFrame:
