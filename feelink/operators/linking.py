@@ -611,3 +611,49 @@ SELECT payments, payee_warnings, site_warnings, payments > 0 AND site_warnings =
        (payments > 0 AND site_warnings = 0) OR payments > 0 AS proceed
 FROM g"""
 )
+
+MATCH_DIAGNOSTICS_DOCTOR_SQL = (
+    "WITH"
+    + cleaning.CLEAN_PAYMENTS_CTES
+    + LINKED_CTES
+    + """,
+cands AS (
+  SELECT DISTINCT p.source_file, p.row_id, p.contact_id, p.payee_code, p.name
+  FROM doc_pairs p WHERE p.contact_id IS NOT NULL
+),
+lists AS (
+  SELECT source_file, row_id, count(*) AS candidate_count,
+         list({'contact_id': contact_id, 'payee_code': payee_code, 'name': name}
+              ORDER BY contact_id, payee_code, name)[1:10] AS candidates
+  FROM cands GROUP BY source_file, row_id
+)
+SELECT m.source_file, m.row_id, m.row_id + 2 AS sheet_row, p.payee_name, m.status, m.joined,
+       coalesce(l.candidate_count, 0) AS candidate_count, coalesce(l.candidates, []) AS candidates
+FROM doc_match m
+JOIN payments p USING (source_file, row_id)
+LEFT JOIN lists l USING (source_file, row_id)
+WHERE m.status IN ('not_found', 'ambiguous')"""
+)
+
+MATCH_DIAGNOSTICS_FACILITY_SQL = (
+    "WITH"
+    + cleaning.CLEAN_PAYMENTS_CTES
+    + LINKED_CTES
+    + """,
+cands AS (
+  SELECT DISTINCT p.source_file, p.row_id, p.account_id, p.site_code, p.name
+  FROM site_pairs p WHERE p.account_id IS NOT NULL
+),
+lists AS (
+  SELECT source_file, row_id, count(*) AS candidate_count,
+         list({'account_id': account_id, 'site_code': site_code, 'name': name}
+              ORDER BY site_code ASC NULLS LAST, account_id)[1:10] AS candidates
+  FROM cands GROUP BY source_file, row_id
+)
+SELECT m.source_file, m.row_id, m.row_id + 2 AS sheet_row, p.site_name, m.status, m.joined,
+       coalesce(l.candidate_count, 0) AS candidate_count, coalesce(l.candidates, []) AS candidates
+FROM site_match m
+JOIN payments p USING (source_file, row_id)
+LEFT JOIN lists l USING (source_file, row_id)
+WHERE m.status IN ('not_found', 'ambiguous')"""
+)

@@ -78,3 +78,18 @@ def gate_failure_message(
         F.lit(site_warnings).cast("bigint").alias("site_warnings"),
         render_template(F.col("text"), params).alias("text"),
     )
+
+
+# Check SQL (DuckDB): every stored template rendered with the fixed parameter
+# list the render job uses.  Values are escaped for the regular-expression
+# replacement, where a backslash is special.
+RENDER_TEMPLATE_SQL = r"""
+SELECT template_id, kind,
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(text,
+    '(?i)\$start_date', '2025-01-31 09:00:00', 'g'),
+    '(?i)\$import_file', 'incoming/202501/a $1 b.xlsx', 'g'),
+    '(?i)\$status', '正常終了', 'g'),
+    '(?i)\$message', 'done \\ $0', 'g'),
+    '(?i)\$end_date', '2025-01-31 09:05:00', 'g'),
+    '(?i)\$send_date', '2025-01-31 09:05:01', 'g') AS text
+FROM message_templates"""

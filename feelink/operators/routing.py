@@ -310,3 +310,40 @@ SELECT p.yearmon, p.area_code, count(DISTINCT p.site_code) AS sites,
          SELECT 1 FROM position_staff s WHERE s.yearmon = p.yearmon AND s.area_code = p.area_code
            AND s.position_code = p.position_code)) AS unstaffed
 FROM facility_positions p GROUP BY p.yearmon, p.area_code"""
+
+BUNDLE_NAME_COLLISIONS_SQL = (
+    SUMMARY_CTES
+    + MONTH_CTE
+    + """,
+terr AS (SELECT DISTINCT site_code, area_code, position_code FROM facility_positions
+         WHERE yearmon = (SELECT yearmon FROM month)),
+routed AS (
+  SELECT s.site_count, s.payee_code, s.site_code, s.category, s.payee_name, s.payee_kana, s.site_name, s.site_kana,
+         s.dept, s.payment_count, s.total_amount, t.area_code, t.position_code, p.rep_name, p.area_name,
+         p.branch_name, p.district_name
+  FROM summary s JOIN terr t ON t.site_code = s.site_code
+  JOIN position_staff p ON p.yearmon = (SELECT yearmon FROM month) AND p.area_code = t.area_code
+       AND p.position_code = t.position_code
+),
+ordered AS (
+  SELECT row_number() OVER (ORDER BY payee_code ASC NULLS LAST, site_code ASC NULLS LAST, area_code ASC NULLS LAST,
+         position_code ASC NULLS LAST, category ASC NULLS LAST, payee_name ASC NULLS LAST, payee_kana ASC NULLS LAST,
+         site_name ASC NULLS LAST, site_kana ASC NULLS LAST, dept ASC NULLS LAST, payment_count ASC NULLS LAST,
+         total_amount ASC NULLS LAST, rep_name ASC NULLS LAST, area_name ASC NULLS LAST, branch_name ASC NULLS LAST,
+         district_name ASC NULLS LAST) AS report_pos, *
+  FROM routed
+),
+names AS (
+  SELECT 'district' AS route, arg_min("""
+    + _file_name_sql(["area_name", "branch_name", "district_name"])
+    + """, report_pos) AS file_name
+  FROM ordered WHERE site_count = 1 GROUP BY area_code, branch_name, district_name
+  UNION ALL
+  SELECT 'rep', arg_min("""
+    + _file_name_sql(["area_name", "branch_name", "district_name", "rep_name"])
+    + """, report_pos)
+  FROM ordered WHERE site_count > 1 GROUP BY area_code, position_code
+)
+SELECT file_name, count(*) AS bundles, list(DISTINCT route ORDER BY route) AS routes
+FROM names GROUP BY file_name HAVING count(*) >= 2"""
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feelink.operators import changes, cleaning, linking, reports, routing, summary
+from feelink.operators import changes, cleaning, linking, messages, reports, routing, summary
 from feelink.plans import jobs
 from tests.duck import assert_same, duck
 
@@ -42,6 +42,10 @@ CASES = {
     "conform_schema": (jobs.conform_schema, changes.CONFORM_SCHEMA_SQL),
     "column_converters": (jobs.column_converters, changes.COLUMN_CONVERTERS_SQL),
     "clean_payments": (jobs.clean_payments, cleaning.CLEAN_PAYMENTS_SQL),
+    "match_diagnostics_doctor": (jobs.match_diagnostics_doctor, linking.MATCH_DIAGNOSTICS_DOCTOR_SQL),
+    "match_diagnostics_facility": (jobs.match_diagnostics_facility, linking.MATCH_DIAGNOSTICS_FACILITY_SQL),
+    "render_template": (jobs.render_template, messages.RENDER_TEMPLATE_SQL),
+    "bundle_name_collisions": (jobs.bundle_name_collisions, routing.BUNDLE_NAME_COLLISIONS_SQL),
 }
 
 
