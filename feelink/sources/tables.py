@@ -78,11 +78,6 @@ def append_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def written_rows(stored: DataFrame) -> int:
-    """Rows in a stored table, from the Parquet footers where possible."""
-    return stored.count()
-
-
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
