@@ -347,3 +347,37 @@ names AS (
 SELECT file_name, count(*) AS bundles, list(DISTINCT route ORDER BY route) AS routes
 FROM names GROUP BY file_name HAVING count(*) >= 2"""
 )
+
+RUN_SUMMARY_SQL = (
+    SUMMARY_CTES
+    + MONTH_CTE
+    + """,
+terr AS (SELECT DISTINCT site_code, area_code, position_code FROM facility_positions
+         WHERE yearmon = (SELECT yearmon FROM month)),
+routed AS (
+  SELECT s.site_count, t.area_code, t.position_code, p.branch_name, p.district_name
+  FROM summary s JOIN terr t ON t.site_code = s.site_code
+  JOIN position_staff p ON p.yearmon = (SELECT yearmon FROM month) AND p.area_code = t.area_code
+       AND p.position_code = t.position_code
+),
+staffed AS (SELECT DISTINCT t.site_code FROM terr t JOIN position_staff p ON p.yearmon = (SELECT yearmon FROM month)
+            AND p.area_code = t.area_code AND p.position_code = t.position_code)
+SELECT
+  (SELECT count(*) FROM payments) AS loaded,
+  (SELECT count(DISTINCT (source_file, row_id)) FROM step1 WHERE m_contact_id IS NOT NULL) AS payee_by_code,
+  (SELECT count(DISTINCT (source_file, row_id)) FROM step1 WHERE m_site_code IS NOT NULL) AS site_by_code,
+  (SELECT count(*) FROM doc_match WHERE status = 'matched') AS payee_by_name_matched,
+  (SELECT count(*) FROM doc_match WHERE status = 'not_found') AS payee_by_name_not_found,
+  (SELECT count(*) FROM doc_match WHERE status = 'ambiguous') AS payee_by_name_ambiguous,
+  (SELECT count(*) FROM site_match WHERE status = 'matched') AS site_by_name_matched,
+  (SELECT count(*) FROM site_match WHERE status = 'not_found') AS site_by_name_not_found,
+  (SELECT count(*) FROM site_match WHERE status = 'ambiguous') AS site_by_name_ambiguous,
+  (SELECT count(*) FROM summary) AS summary_rows,
+  (SELECT count(*) FROM routed WHERE site_count = 1) AS district_rows,
+  (SELECT count(*) FROM routed WHERE site_count > 1) AS rep_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT area_code, branch_name, district_name FROM routed WHERE site_count = 1))
+    AS district_bundles,
+  (SELECT count(*) FROM (SELECT DISTINCT area_code, position_code FROM routed WHERE site_count > 1)) AS rep_bundles,
+  (SELECT count(*) FROM summary WHERE site_count IS NULL OR site_code NOT IN (SELECT site_code FROM staffed))
+    AS unrouted"""
+)

@@ -46,6 +46,7 @@ CASES = {
     "match_diagnostics_facility": (jobs.match_diagnostics_facility, linking.MATCH_DIAGNOSTICS_FACILITY_SQL),
     "render_template": (jobs.render_template, messages.RENDER_TEMPLATE_SQL),
     "bundle_name_collisions": (jobs.bundle_name_collisions, routing.BUNDLE_NAME_COLLISIONS_SQL),
+    "run_summary": (jobs.run_summary, routing.RUN_SUMMARY_SQL),
 }
 
 
