@@ -657,3 +657,28 @@ JOIN payments p USING (source_file, row_id)
 LEFT JOIN lists l USING (source_file, row_id)
 WHERE m.status IN ('not_found', 'ambiguous')"""
 )
+
+
+def _keep_site_ctes() -> str:
+    """The linking CTEs where a doctor matched by name keeps its facility."""
+    ctes = LINKED_CTES
+    for field in ["m_account_id", "m_site_code", "m_site_name", "m_site_name_alt", "m_site_kana"]:
+        erased = "0" if field == "m_account_id" else "NULL"
+        old = f"CASE WHEN m.status = 'matched' THEN {erased} ELSE s.{field} END AS {field}"
+        assert old in ctes
+        ctes = ctes.replace(old, f"s.{field} AS {field}")
+    return ctes
+
+
+def _literal_ctes() -> str:
+    """The linking CTEs where facility names must contain the term literally."""
+    old = "f.name LIKE '%' || coalesce(s.site_name, '') || '%'"
+    assert old in LINKED_CTES
+    return LINKED_CTES.replace(old, "contains(f.name, coalesce(s.site_name, ''))")
+
+
+LINKED_KEEP_SITE_SQL = "WITH" + cleaning.CLEAN_PAYMENTS_CTES + _keep_site_ctes() + "\nSELECT * FROM linked"
+
+FACILITY_NAME_MATCH_LITERAL_SQL = (
+    "WITH" + cleaning.CLEAN_PAYMENTS_CTES + _literal_ctes() + "\nSELECT source_file, row_id, status, joined, account_id FROM site_match"
+)

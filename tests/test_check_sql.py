@@ -47,6 +47,8 @@ CASES = {
     "render_template": (jobs.render_template, messages.RENDER_TEMPLATE_SQL),
     "bundle_name_collisions": (jobs.bundle_name_collisions, routing.BUNDLE_NAME_COLLISIONS_SQL),
     "run_summary": (jobs.run_summary, routing.RUN_SUMMARY_SQL),
+    "link_masters_keep_site": (jobs.link_masters_keep_site, linking.LINKED_KEEP_SITE_SQL),
+    "facility_name_match_literal": (jobs.facility_name_match_literal, linking.FACILITY_NAME_MATCH_LITERAL_SQL),
 }
 
 
