@@ -311,10 +311,11 @@ SELECT p.yearmon, p.area_code, count(DISTINCT p.site_code) AS sites,
            AND s.position_code = p.position_code)) AS unstaffed
 FROM facility_positions p GROUP BY p.yearmon, p.area_code"""
 
-BUNDLE_NAME_COLLISIONS_SQL = (
-    SUMMARY_CTES
-    + MONTH_CTE
-    + """,
+def _bundle_names_ctes() -> str:
+    return (
+        SUMMARY_CTES
+        + MONTH_CTE
+        + """,
 terr AS (SELECT DISTINCT site_code, area_code, position_code FROM facility_positions
          WHERE yearmon = (SELECT yearmon FROM month)),
 routed AS (
@@ -334,20 +335,43 @@ ordered AS (
   FROM routed
 ),
 names AS (
-  SELECT 'district' AS route, arg_min("""
-    + _file_name_sql(["area_name", "branch_name", "district_name"])
-    + """, report_pos) AS file_name
+  SELECT 'district' AS route, area_code, branch_name, district_name, CAST(NULL AS VARCHAR) AS position_code,
+         arg_min("""
+        + _file_name_sql(["area_name", "branch_name", "district_name"])
+        + """, report_pos) AS file_name, count(*) AS row_count
   FROM ordered WHERE site_count = 1 GROUP BY area_code, branch_name, district_name
   UNION ALL
-  SELECT 'rep', arg_min("""
-    + _file_name_sql(["area_name", "branch_name", "district_name", "rep_name"])
-    + """, report_pos)
+  SELECT 'rep', area_code, NULL, NULL, position_code, arg_min("""
+        + _file_name_sql(["area_name", "branch_name", "district_name", "rep_name"])
+        + """, report_pos), count(*)
   FROM ordered WHERE site_count > 1 GROUP BY area_code, position_code
-)
+)"""
+    )
+
+
+BUNDLE_NAME_COLLISIONS_SQL = (
+    _bundle_names_ctes()
+    + """
 SELECT file_name, count(*) AS bundles, list(DISTINCT route ORDER BY route) AS routes
 FROM names GROUP BY file_name HAVING count(*) >= 2"""
 )
 
+# The manifest of written workbooks: a name shared by several bundles keeps
+# its plain form for the first bundle in (route, key) order and gets a
+# " (n)" suffix for the n-th.
+GROUPED_WORKBOOK_SINK_SQL = (
+    _bundle_names_ctes()
+    + r"""
+SELECT route, area_code, branch_name, district_name, position_code, file_name,
+       CASE WHEN n = 1 THEN file_name ELSE regexp_replace(file_name, '\.xlsx$', '') || ' (' || n || ').xlsx' END
+         AS stored_name,
+       row_count
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY route, area_code ASC NULLS LAST,
+             branch_name ASC NULLS LAST, district_name ASC NULLS LAST, position_code ASC NULLS LAST) AS n
+      FROM names)"""
+)
+
+
 RUN_SUMMARY_SQL = (
     SUMMARY_CTES
     + MONTH_CTE

@@ -390,6 +390,17 @@ def column_converters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TABLE_SCAN_NAMES = ["doctors", "facilities", "facility_positions", "position_staff"]
 
+# Check SQL (DuckDB): rows and active rows per master and snapshot table.
+TABLE_SCAN_TYPED_SQL = """
+SELECT 'doctors' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE deleted_ymd IS NULL OR deleted_ymd = 0) AS active_rows FROM doctors
+UNION ALL
+SELECT 'facilities', count(*), count(*) FILTER (WHERE deleted_ymd IS NULL OR deleted_ymd = 0) FROM facilities
+UNION ALL
+SELECT 'facility_positions', count(*), count(*) FROM facility_positions
+UNION ALL
+SELECT 'position_staff', count(*), count(*) FROM position_staff"""
+
 
 def table_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and active rows per master and snapshot table, read through the

@@ -49,6 +49,8 @@ CASES = {
     "run_summary": (jobs.run_summary, routing.RUN_SUMMARY_SQL),
     "link_masters_keep_site": (jobs.link_masters_keep_site, linking.LINKED_KEEP_SITE_SQL),
     "facility_name_match_literal": (jobs.facility_name_match_literal, linking.FACILITY_NAME_MATCH_LITERAL_SQL),
+    "table_scan_typed": (jobs.table_scan_typed, jobs.TABLE_SCAN_TYPED_SQL),
+    "grouped_workbook_sink": (jobs.grouped_workbook_sink, routing.GROUPED_WORKBOOK_SINK_SQL),
 }
 
 
