@@ -682,3 +682,18 @@ LINKED_KEEP_SITE_SQL = "WITH" + cleaning.CLEAN_PAYMENTS_CTES + _keep_site_ctes()
 FACILITY_NAME_MATCH_LITERAL_SQL = (
     "WITH" + cleaning.CLEAN_PAYMENTS_CTES + _literal_ctes() + "\nSELECT source_file, row_id, status, joined, account_id FROM site_match"
 )
+
+IMPORT_AND_LINK_SQL = (
+    "WITH"
+    + cleaning.CLEAN_PAYMENTS_CTES
+    + LINKED_CTES
+    + """,
+g AS (
+  SELECT (SELECT count(*) FROM payments) AS loaded, (SELECT count(*) FROM linked) AS linked_rows,
+         (SELECT count(*) FROM doc_match WHERE status <> 'matched') AS payee_warnings,
+         (SELECT count(*) FROM site_match WHERE status <> 'matched') AS site_warnings
+)
+SELECT loaded, linked_rows, payee_warnings, site_warnings, loaded > 0 AND site_warnings = 0 AS passed,
+       loaded > 0 AS proceed
+FROM g"""
+)

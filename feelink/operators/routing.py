@@ -405,3 +405,13 @@ SELECT
   (SELECT count(*) FROM summary WHERE site_count IS NULL OR site_code NOT IN (SELECT site_code FROM staffed))
     AS unrouted"""
 )
+
+ROUTE_AND_EXPORT_SQL = (
+    _bundle_names_ctes()
+    + """
+SELECT (SELECT yearmon FROM month) AS yearmon,
+       (SELECT count(*) FROM ordered WHERE site_count = 1) AS district_rows,
+       (SELECT count(*) FROM ordered WHERE site_count > 1) AS rep_rows,
+       (SELECT count(*) FROM names WHERE route = 'district') AS district_files,
+       (SELECT count(*) FROM names WHERE route = 'rep') AS rep_files"""
+)

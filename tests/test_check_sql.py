@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feelink.operators import changes, cleaning, linking, messages, reports, routing, summary
-from feelink.plans import jobs
+from feelink.plans import disclosure, jobs
 from tests.duck import assert_same, duck
 
 CASES = {
@@ -51,6 +51,8 @@ CASES = {
     "facility_name_match_literal": (jobs.facility_name_match_literal, linking.FACILITY_NAME_MATCH_LITERAL_SQL),
     "table_scan_typed": (jobs.table_scan_typed, jobs.TABLE_SCAN_TYPED_SQL),
     "grouped_workbook_sink": (jobs.grouped_workbook_sink, routing.GROUPED_WORKBOOK_SINK_SQL),
+    "import_and_link": (disclosure.import_and_link_job, linking.IMPORT_AND_LINK_SQL),
+    "route_and_export": (disclosure.route_and_export_job, routing.ROUTE_AND_EXPORT_SQL),
 }
 
 
