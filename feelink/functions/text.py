@@ -60,11 +60,6 @@ def lenient_integer(c: Column | str, data_type: str = "bigint") -> Column:
     return F.coalesce(parsed, F.lit(0).cast(data_type))
 
 
-def integer_text_form(c: Column | str) -> Column:
-    """True when the cell has the integer form, whatever its size."""
-    return F.coalesce(_col(c).rlike(INTEGER_TEXT), F.lit(False))
-
-
 def lenient_boolean(c: Column | str) -> Column:
     """True only for the word ``true`` in any case; everything else is false."""
     return F.coalesce(_col(c).cast("string").rlike(TRUE_TEXT), F.lit(False))

@@ -66,3 +66,12 @@ def connections(data_root):
 def test_query_matches_check_sql(spark, data_root, connections, folder, name):
     job, sql = CASES[name]
     assert_same(job(spark, f"{data_root}/{folder}"), connections[folder], sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_code_lookup_matches_first_linking_step(spark, data_root, connections, folder):
+    d = f"{data_root}/{folder}"
+    doctors, facilities = jobs.masters(spark, d)
+    rows = linking.code_linked_rows(jobs.payments(spark, d), doctors, facilities)
+    sql = "WITH" + cleaning.CLEAN_PAYMENTS_CTES + linking.LINKED_CTES + "\nSELECT * FROM step1"
+    assert_same(rows, connections[folder], sql)
