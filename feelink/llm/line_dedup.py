@@ -24,12 +24,10 @@ def line_chunks(text: Column, chunk_lines: int = CHUNK_LINES, passage_chars: int
     A null text is cut like an empty one, into one empty chunk.
     """
 
-    def with_hashes(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-
+    def cut(lines: Column) -> Column:
         def opens(line: Column, at: Column) -> Column:
             previous = F.get(lines, at - 1)
-            rolled = F.get(hashes, at - 1).bitwiseXOR(F.shiftleft(F.get(hashes, at), 1))
+            rolled = F.xxhash64(previous).bitwiseXOR(F.shiftleft(F.xxhash64(line), 1))
             return (
                 (at == 0)
                 | (F.length(line) >= passage_chars)
@@ -37,18 +35,19 @@ def line_chunks(text: Column, chunk_lines: int = CHUNK_LINES, passage_chars: int
                 | (F.pmod(rolled, F.lit(chunk_lines)) == 0)
             )
 
-        marks = F.transform(lines, lambda line, at: F.when(opens(line, at), at))
-        starts = F.filter(marks, lambda at: at.isNotNull())
+        def join(starts: Column) -> Column:
+            def chunk(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(starts, number + 1), F.size(lines))
+                return F.array_join(F.slice(lines, start + 1, end - start), "\n")
 
-        def chunk(start: Column, number: Column) -> Column:
-            end = F.coalesce(F.get(starts, number + 1), F.size(lines))
-            return F.array_join(F.slice(lines, start + 1, end - start), "\n")
+            return F.transform(starts, chunk)
 
-        return F.transform(starts, chunk)
+        marks = F.transform(lines, lambda line, at: F.when(opens(line, at), at))
+        return F.get(F.transform(F.array(F.filter(marks, lambda at: at.isNotNull())), join), F.lit(0))
 
-    # An array of one lets the lines be named once and used many times.
+    # An array of one lets its element be worked out once and used many times.
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    return F.flatten(F.transform(F.array(lines), with_hashes))
+    return F.get(F.transform(F.array(lines), cut), F.lit(0))
 
 
 def _is_passage(chunk: Column, passage_chars: int) -> Column:
@@ -83,7 +82,8 @@ def without_repeated_passages(
         .select("hash")
     )
     suspects = materialize(hashed.join(repeated, "hash", "left_semi"))
-    first = suspects.groupBy("hash", "chunk").agg(F.min("__order").alias("first"))
+    # Stored, so that the join below shuffles both sides itself and can split the rows of a very common passage.
+    first = materialize(suspects.groupBy("hash", "chunk").agg(F.min("__order").alias("first")))
     copies = suspects.join(first, ["hash", "chunk"]).where("__order > first")
     taken = copies.groupBy("__order").agg(F.collect_set("hash").alias("__taken"))
 

@@ -8,6 +8,7 @@ weights of the patterns are learned from labelled texts.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -50,18 +51,21 @@ PATTERNS = {
     "threat": 0.3,
 }
 PRIOR_TEXTS = 3  # how many texts the assumed shares weigh
-BACKGROUND = 0.02  # score of a text that matches no pattern
+
+# Log-odds of toxicity assumed before learning: a constant, and factors for how much a text matches and how densely.
+PRIOR_ODDS = np.array([-4.0, 3.0, 2.0])
 
 _STEM_LENGTHS = range(3, 13)
-_MARKING_SHARE = 0.9  # least share of toxic texts among those with a learned stem
+_MARKING_SHARE = 0.75  # least share of a learned stem's uses that stand in toxic texts
+_USES_COUNTED = 4  # per text
 _EDGES = re.compile(r"^\W+|\W+$")
 
 
 class ToxicityGrammar:
     """Scores texts by their strongest clauses."""
 
-    def __init__(self, stems: set[str], weights: dict[str, float]):
-        self.stems, self.weights = stems, weights
+    def __init__(self, stems: set[str], weights: dict[str, float], odds: np.ndarray = PRIOR_ODDS):
+        self.stems, self.weights, self.odds = stems, weights, odds
         self.known = {
             word: sign
             for sign, words in enumerate((INSULTS, THREATS, TARGETS, NEGATIONS, REPORTS), INSULT)
@@ -70,7 +74,7 @@ class ToxicityGrammar:
         self.signs = Remembered(self.sign)
 
     def __reduce__(self):
-        return ToxicityGrammar, (self.stems, self.weights)
+        return ToxicityGrammar, (self.stems, self.weights, self.odds)
 
     def sign(self, word: str) -> int:
         """The sign of a word, with a mark if a clause ends after it."""
@@ -100,12 +104,15 @@ class ToxicityGrammar:
                 harm = []
         return found
 
+    def evidence(self, text: str) -> tuple[float, float, float]:
+        """One, then how much harm the clauses of a text hold, in all and per word."""
+        harm = sum(self.weights[pattern] * clauses for pattern, clauses in self.patterns(text).items())
+        return 1.0, math.log1p(harm), math.log1p(100 * harm / (1 + text.count(" "))) if harm else 0.0
+
     def score(self, text: str) -> float:
-        """Probability that a text is toxic: that not all of its matched clauses are harmless."""
-        harmless = 1 - BACKGROUND
-        for pattern, clauses in self.patterns(text).items():
-            harmless *= (1 - self.weights[pattern]) ** clauses
-        return 1 - harmless
+        """Probability that a text is toxic."""
+        odds = sum(map(float.__mul__, self.evidence(text), self.odds.tolist()))
+        return 1 / (1 + math.exp(-odds)) if odds > -700 else 0.0
 
 
 _HARMFUL = frozenset(sign + end for sign in (INSULT, THREAT) for end in (0, CLAUSE_END))
@@ -128,37 +135,41 @@ def _distinct_texts(rows: list[tuple[str, int]]) -> list[tuple[str, int]]:
     return [row for one, row in by_print.items() if one not in copies]
 
 
-def _learn_stems(rows: list[tuple[set[str], int]]) -> set[str]:
+def _stem_uses(text: str) -> Counter:
+    """How often each word beginning occurs in a text, up to a few times."""
+    uses = Counter()
+    for word, times in Counter(_EDGES.sub("", word).lower() for word in text.split()).items():
+        for length in _STEM_LENGTHS:
+            if length <= len(word):
+                uses[word[:length]] += times
+    return Counter({stem: min(times, _USES_COUNTED) for stem, times in uses.items()})
+
+
+def _learn_stems(rows: list[tuple[str, int]]) -> set[str]:
     """Word beginnings that mark toxic texts."""
-    counts = [Counter(), Counter()]
-    for stems, toxic in rows:
-        if toxic:
-            counts[1].update(stems)
-    for stems, toxic in rows:
+    toxic_texts = [text for text, toxic in rows if toxic]
+    texts, toxic_uses, clean_uses = Counter(), Counter(), Counter()
+    for text in toxic_texts:
+        uses = _stem_uses(text)
+        texts.update(uses.keys())
+        toxic_uses.update(uses)
+    often = {stem for stem, number in texts.items() if number >= 3}
+    for text, toxic in rows:
         if not toxic:
-            counts[0].update(stems & counts[1].keys())
+            clean_uses.update({stem: times for stem, times in _stem_uses(text).items() if stem in often})
+    marking = {stem for stem in often if toxic_uses[stem] >= _MARKING_SHARE * (toxic_uses[stem] + clean_uses[stem])}
     chosen: set[str] = set()
-
-    def add(candidates: Counter, least: float) -> None:
-        for stem, toxic in sorted(candidates.items(), key=lambda one: (-one[1], -len(one[0]), one[0])):
-            if toxic < least:
-                break
-            share = counts[1][stem] / (counts[1][stem] + counts[0][stem])
-            covered = any(stem[:length] in chosen for length in range(len(stem)))
-            # A shorter beginning with the same texts adds nothing but the risk of other words.
-            wider = any(longer.startswith(stem) and counts[1][longer] == counts[1][stem] for longer in chosen)
-            if share >= _MARKING_SHARE and not covered and not wider:
-                chosen.add(stem)
-
-    toxic_texts = sum(toxic for _, toxic in rows)
-    add(counts[1], max(8, 0.02 * toxic_texts))
-    # Texts without any of these: the stem that most of the rest share, as long as several do.
-    rest = [stems for stems, toxic in rows if toxic and chosen.isdisjoint(stems)]
+    for stem in sorted(marking, key=lambda stem: (-texts[stem], stem)):
+        if texts[stem] < max(8, 0.02 * len(toxic_texts)):
+            break
+        if not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
+            # A longer beginning in nearly the same texts is as good, without the risk of other words.
+            longer = [one for one in marking if one.startswith(stem) and texts[one] >= 0.95 * texts[stem]]
+            chosen.add(max(longer, key=lambda one: (len(one), one)))
+    # Toxic texts without any of these: the stem that most of them share, as long as several do.
+    rest = [stems for text in toxic_texts if chosen.isdisjoint(stems := _stem_uses(text).keys() & marking)]
     while rest:
-        left = Counter()
-        for stems in rest:
-            left.update(stems)
-        left = {stem: n for stem, n in left.items() if counts[1][stem] >= _MARKING_SHARE * (counts[0][stem] + counts[1][stem])}
+        left = Counter(stem for stems in rest for stem in stems)
         if not left or (most := max(left.values())) < 3:
             break
         chosen.add(max((stem for stem in left if left[stem] == most), key=lambda stem: (len(stem), stem)))
@@ -166,9 +177,15 @@ def _learn_stems(rows: list[tuple[set[str], int]]) -> set[str]:
     return chosen
 
 
-def _stems(text: str) -> set[str]:
-    words = {_EDGES.sub("", word).lower() for word in set(text.split())}
-    return {word[:length] for word in words for length in _STEM_LENGTHS if length <= len(word)}
+def _fit_odds(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method, held near the assumed factors."""
+    odds = PRIOR_ODDS.copy()
+    for _ in range(30):
+        expected = 1 / (1 + np.exp(-np.clip(evidence @ odds, -30, 30)))
+        slope = evidence.T @ (toxic - expected) - 0.1 * (odds - PRIOR_ODDS)
+        curve = (evidence * (expected * (1 - expected))[:, None]).T @ evidence + 0.1 * np.eye(len(odds))
+        odds = odds + np.clip(np.linalg.solve(curve, slope), -2, 2)
+    return odds
 
 
 def learn_grammar(rows: list[tuple[str, int]]) -> ToxicityGrammar:
@@ -177,7 +194,7 @@ def learn_grammar(rows: list[tuple[str, int]]) -> ToxicityGrammar:
     Without labelled texts only the words and weights known beforehand count.
     """
     rows = _distinct_texts([(text or "", toxic) for text, toxic in rows])
-    grammar = ToxicityGrammar(_learn_stems([(_stems(text), toxic) for text, toxic in rows]), dict(PATTERNS))
+    grammar = ToxicityGrammar(_learn_stems(rows), dict(PATTERNS))
     order, seen = list(PATTERNS), {pattern: [0, 0] for pattern in PATTERNS}
     for text, toxic in rows:
         if matched := grammar.patterns(text):
@@ -186,7 +203,11 @@ def learn_grammar(rows: list[tuple[str, int]]) -> ToxicityGrammar:
         pattern: (PRIOR_TEXTS * prior + seen[pattern][1]) / (PRIOR_TEXTS + sum(seen[pattern]))
         for pattern, prior in PATTERNS.items()
     }
-    return ToxicityGrammar(grammar.stems, weights)
+    grammar = ToxicityGrammar(grammar.stems, weights)
+    if not rows:
+        return grammar
+    evidence = np.array([grammar.evidence(text) for text, _ in rows])
+    return ToxicityGrammar(grammar.stems, weights, _fit_odds(evidence, np.array([toxic for _, toxic in rows])))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -218,7 +239,7 @@ def grammar_from_labels(
 
 
 def toxicity(text: Column, grammar: Broadcast) -> Column:
-    """Score of a text from 0 to 1; texts without words, or null, have the background score."""
+    """Score of a text from 0 to 1; texts without harmful clauses, or null, have a low one."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
