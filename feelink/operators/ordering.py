@@ -40,11 +40,11 @@ def ordered_positions(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning samples its input, the sizes below read it again,
-    # and the numbering reads it a third time: store it once.
-    stored = materialize(df)
-    local = (
-        stored.repartitionByRange(n, *order)
+    # Range partitioning reads its input twice, to sample it and to deal it out.  Its bounds differ from one run to the
+    # next, so the dealt rows are stored too: the offsets and the numbering below must see the same partitions.
+    local = materialize(
+        materialize(df)
+        .repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _PARTITION_BITS))
