@@ -15,7 +15,7 @@ from itertools import count
 import regex
 
 # Pieces a worker remembers before it starts afresh; it bounds memory and never changes a result.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 600_000
 
 # How byte-level vocabularies split text into words: English contractions, letters, numbers, other signs, white space.
 BYTE_LEVEL_WORDS = regex.compile(

@@ -26,10 +26,10 @@ def _selectors(values: np.ndarray) -> np.ndarray:
         too_wide = (values >> WIDTHS[selector]) > 0
         next_wide = np.where(too_wide, positions, total)
         next_wide = np.minimum.accumulate(next_wide[::-1])[::-1]
-        fits = (next_wide - positions >= COUNTS[selector]) | (next_wide == total)
-        if not fits.any():
-            break  # narrower values are needed for every further selector
-        best[fits] = selector
+        full = next_wide - positions >= COUNTS[selector]
+        best[full | (next_wide == total)] = selector
+        if not full.any():
+            break  # runs of narrower values are shorter still
     return best
 
 

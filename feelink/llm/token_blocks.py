@@ -52,9 +52,11 @@ class WordEncoder:
 
     def encode_word(self, word: str) -> bytes:
         symbols = word.encode().decode("latin-1").translate(self.symbols)
-        return np.array([token.id for token in self.model.tokenize(symbols)], dtype="<u4").tobytes()
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(symbols)])
 
     def encode_stretch(self, stretch: str) -> bytes:
+        if self.special.search(stretch) is None:
+            return b"".join(map(self.words.__getitem__, BYTE_LEVEL_WORDS.findall(stretch)))
         return b"".join(
             self.special_ids[part].to_bytes(4, "little")
             if special
@@ -158,7 +160,7 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     parts = blocks.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    placed = blocks.join(offsets, "part").select(
+    placed = blocks.join(F.broadcast(offsets), "part").select(
         (F.col("offset") + F.col("first_token")).alias("first_token"), "doc_ids", "lengths", "words"
     )
     return placed.mapInArrow(_unpack, TOKENS_SCHEMA)

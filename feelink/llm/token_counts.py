@@ -67,6 +67,8 @@ class MergeCounter:
         return total - merges
 
     def count_stretch(self, stretch: str) -> int:
+        if self.special.search(stretch) is None:
+            return sum(map(self.words.__getitem__, BYTE_LEVEL_WORDS.findall(stretch)))
         return sum(
             1 if special else sum(map(self.words.__getitem__, BYTE_LEVEL_WORDS.findall(part)))
             for part, special in pieces_between(self.special, stretch)

@@ -138,6 +138,8 @@ class TrieEncoder:
         self.words.update(self.encode_words(new))
 
     def encode_stretch(self, stretch: str) -> bytes:
+        if self.special.search(stretch) is None:
+            return b"".join(map(self.words.__getitem__, WORDS.findall(normalize(stretch))))
         return b"".join(
             self.special_ids[part].to_bytes(4, "little")
             if special
