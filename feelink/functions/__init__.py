@@ -11,6 +11,7 @@ from feelink.functions.text import (
     pad_code,
     previous_month,
     render_template,
+    whole_total,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "pad_code",
     "previous_month",
     "render_template",
+    "whole_total",
 ]

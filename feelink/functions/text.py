@@ -116,3 +116,8 @@ def render_template(text: Column | str, params: Sequence[tuple[str, str]]) -> Co
             F.lit(_java_replacement_literal("" if value is None else str(value))),
         )
     return out
+
+
+def whole_total(amounts: str) -> Column:
+    """Sum of whole numbers as a 64-bit integer, NULL where it does not fit, without failing on the way."""
+    return F.sum(F.col(amounts).cast("decimal(38,0)")).try_cast("bigint")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feelink.functions.text import INTEGER_TEXT, blank_to_null, lenient_integer, pad_code
+from feelink.functions.text import INTEGER_TEXT, blank_to_null, lenient_integer, pad_code, whole_total
 from feelink.schemas import CELL_COLUMNS
 from feelink.session import materialize
 
@@ -172,7 +172,7 @@ def payments_by_category(payments: DataFrame) -> DataFrame:
     """Rows, amount total and zero-amount rows per exact category text."""
     return payments.groupBy("category").agg(
         F.count(F.lit(1)).alias("payments"),
-        F.sum("amount").alias("total_amount"),
+        whole_total("amount").alias("total_amount"),
         F.count_if(F.col("amount") == 0).cast("bigint").alias("zero_amount"),
     )
 

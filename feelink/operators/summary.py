@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feelink.functions.text import whole_total
 from feelink.operators import cleaning, linking
 from feelink.operators.ordering import asc_last, ordered_positions
 from feelink.schemas import SUMMARY_COLUMNS
@@ -35,7 +36,7 @@ def payment_summary(linked: DataFrame, by_code: bool = False) -> DataFrame:
     group = ["category", "display_name"] + (["m_payee_code"] if by_code else [])
     totals = reported.groupBy(*group).agg(
         F.count(F.lit(1)).alias("payment_count"),
-        F.sum("amount").alias("total_amount"),
+        whole_total("amount").alias("total_amount"),
         F.count_distinct("m_site_code").alias("site_count"),
     )
     depts = (

@@ -26,7 +26,7 @@ from feelink.operators import cleaning, export, linking, messages, routing, summ
 from feelink.plans import jobs
 from feelink.schemas import ddl
 from feelink.session import new_run_dir
-from feelink.sources.tables import overwrite_table, read_table
+from feelink.sources.tables import overwrite_table, read_table, stored_table
 from feelink.sources.workbooks import MANIFEST_SCHEMA
 
 VERDICT_SCHEMA = ddl(
@@ -148,7 +148,7 @@ def _summarise_and_export(
     try:
         exported = route_and_export(summ, positions, staff, run_dir, as_of, sheet, template)
         status, note = messages.STATUS_DONE, None
-    except routing.NoSharedMonth as exc:
+    except Exception as exc:  # the status mail goes out whatever failed; the error is raised after it
         exported, status, note = None, messages.STATUS_ERROR, exc
     end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     district_files = exported.counts["district_files"] if exported else 0
@@ -174,6 +174,17 @@ def _summarise_and_export(
     return RunResult(exported.manifest, status_rows, None, metrics, run_dir)
 
 
+def _gate_failure(
+    templates: DataFrame, imported: Imported, work_dir: str, run_time: dt.datetime, input_path: str
+) -> DataFrame:
+    """The stored error mail of a run that the gate stopped."""
+    end = _stamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    note = f"The sheet has {imported.verdict['site_warnings']} unresolved facility rows."
+    params = messages.error_parameters(_stamp(run_time), input_path, end, note)
+    rows = messages.gate_failure_message(templates, imported.verdict["loaded"], imported.verdict["site_warnings"], params)
+    return overwrite_table(rows, os.path.join(work_dir, "gate_failure_message"))
+
+
 def disclosure_run(
     spark: SparkSession,
     fee_rows: DataFrame,
@@ -195,15 +206,7 @@ def disclosure_run(
     written, the error mail is rendered, and the manifest is empty."""
     imported = import_and_link(spark, fee_rows, doctors, facilities, work_dir, sheet, ignore_warn)
     if not imported.verdict["proceed"]:
-        end = _stamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        note = f"The sheet has {imported.verdict['site_warnings']} unresolved facility rows."
-        params = messages.error_parameters(_stamp(run_time), input_path, end, note)
-        failure = overwrite_table(
-            messages.gate_failure_message(
-                templates, imported.verdict["loaded"], imported.verdict["site_warnings"], params
-            ),
-            os.path.join(work_dir, "gate_failure_message"),
-        )
+        failure = _gate_failure(templates, imported, work_dir, run_time, input_path)
         empty = spark.createDataFrame([], MANIFEST_SCHEMA)
         return RunResult(empty, None, failure, None, work_dir)
     return _summarise_and_export(
@@ -216,18 +219,6 @@ class MissingStoredTable(FileNotFoundError):
     """A restart found no linked table stored by an earlier import."""
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored table, or None when nothing was stored at ``path``."""
-    try:
-        df = spark.read.parquet(path)
-        df.schema  # resolves the files
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def disclosure_restart(
     spark: SparkSession,
     store_dir: str,
@@ -243,10 +234,10 @@ def disclosure_restart(
 ) -> RunResult:
     """Stage 2 alone, from the linked table an earlier import stored in
     ``store_dir``; sheets and masters are not read and the gate is skipped."""
-    linked = _stored(spark, os.path.join(store_dir, "linked"))
+    linked = stored_table(spark, os.path.join(store_dir, "linked"))
     if linked is None:
         raise MissingStoredTable(f"no stored linked table in {store_dir}")
-    plan = _stored(spark, os.path.join(store_dir, "link_plan"))
+    plan = stored_table(spark, os.path.join(store_dir, "link_plan"))
     return _summarise_and_export(
         spark, linked, plan, positions, staff, templates, work_dir, as_of, run_time, input_path, sheet, template
     )
@@ -303,8 +294,13 @@ def route_and_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_failure_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run with warnings not ignored; the error mail when the gate stops it."""
-    result = disclosure_run_from_dir(spark, data_dir, ignore_warn=False)
-    if result.gate_failure is not None:
-        return result.gate_failure
-    return spark.createDataFrame([], "template_id STRING, payments BIGINT, site_warnings BIGINT, text STRING")
+    """The error mail of an import whose warnings are not ignored; no rows when the gate lets it pass.
+
+    Only the import and the gate run, so no report is ever written.
+    """
+    t, work_dir = _inputs(spark, data_dir), new_run_dir(spark, "gate")
+    imported = import_and_link(spark, t["fee_rows"], t["doctors"], t["facilities"], work_dir, ignore_warn=False)
+    if imported.verdict["proceed"]:
+        return spark.createDataFrame([], "template_id STRING, payments BIGINT, site_warnings BIGINT, text STRING")
+    templates = read_table(spark, data_dir, "message_templates")
+    return _gate_failure(templates, imported, work_dir, jobs.DEFAULT_RUN_TIME, os.path.join(data_dir, "fee_rows.parquet"))

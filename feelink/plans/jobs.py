@@ -19,7 +19,7 @@ from feelink.operators import changes, cleaning, export, linking, messages, repo
 from feelink.schemas import ddl
 from feelink.session import materialize, new_run_dir, shared_dir
 from feelink.sources import workbooks
-from feelink.sources.tables import overwrite_table, read_table
+from feelink.sources.tables import append_table, overwrite_table, read_table
 
 DEFAULT_AS_OF = routing.DEFAULT_AS_OF
 DEFAULT_RUN_TIME = dt.datetime(2025, 1, 31, 9, 0, 0)
@@ -31,7 +31,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _stable_dir(spark: SparkSession, data_dir: str, table: str) -> str:
     """A fixed location per input folder, for tables that a rerun replaces."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "feelink", "tables", digest, table)
 
 
@@ -221,6 +221,11 @@ def bundle_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.bundle_name_collisions(routing.bundle_heads(district, "district"), routing.bundle_heads(rep, "rep"))
 
 
+def bundle_sheet_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every recipient bundle against the size of a worksheet before any workbook is written."""
+    return export.bundle_sheet_overflow(*reports_for(spark, data_dir))
+
+
 def run_folder(spark: SparkSession, run_time: dt.datetime) -> str:
     """A new run folder named by the run time, under a fresh export folder."""
     return os.path.join(new_run_dir(spark, "exports"), run_time.strftime("%Y%m%d%H%M%S"))
@@ -353,10 +358,8 @@ def table_append_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append generated-key rows to a stored copy of the facility master."""
     facilities, updates = _facility_tables(spark, data_dir)
     target = os.path.join(new_run_dir(spark, "facility_master"), "facilities")
-    overwrite_table(facilities, target)
-    new_rows = changes.new_facilities(spark.read.parquet(target), updates)
-    new_rows.write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    stored = overwrite_table(facilities, target)
+    return append_table(changes.new_facilities(stored, updates), target)
 
 
 # Declared schema that facility change rows are conformed to: the master's

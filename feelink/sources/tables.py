@@ -8,6 +8,8 @@ changed type fails the job at once instead of giving wrong results later.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from pyspark.sql import types as T
 from feelink.schemas import INPUT_TABLES
 
 
+VERSION_PREFIX = "v-"
+
+
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
@@ -58,24 +63,49 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: T.Struct
     return check_schema(df, schema, name) if schema is not None else df
 
 
+def _current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of a stored table."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+    complete = [
+        name
+        for name in names
+        if name.startswith(VERSION_PREFIX) and files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS"))
+    ]
+    return f"{path}/{max(complete)}" if complete else None
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return it read back.
 
-    The write goes through Spark's committer, so a retried task never leaves a
-    partial file behind, and running it twice leaves the same content.
+    Each write makes a new version in a folder of its own, which counts from the moment it is complete.  A failed write
+    leaves the table as it was, and results read from an earlier version stay readable.
     """
-    writer = df.write.mode("overwrite")
+    version = f"{path}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(version)
     reader = df.sparkSession.read
-    return (reader.parquet(path) if partition_by else reader.schema(df.schema).parquet(path))
+    return reader.parquet(version) if partition_by else reader.schema(df.schema).parquet(version)
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table last stored at ``path``, or None when there is none."""
+    version = _current_version(spark, path)
+    return spark.read.parquet(version) if version else None
 
 
 def append_table(df: DataFrame, path: str) -> DataFrame:
-    """Add rows to the table at ``path`` and return the whole table."""
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Add rows to the table stored at ``path`` and return the whole table."""
+    version = _current_version(df.sparkSession, path)
+    if version is None:
+        return overwrite_table(df, path)
+    df.write.mode("append").parquet(version)
+    return df.sparkSession.read.parquet(version)
 
 
 def read_jdbc_table(
