@@ -25,6 +25,8 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+# Block elements that hold one piece of text; any other block element may be the region that holds an article.
+PIECES = set("p li dt dd h1 h2 h3 h4 h5 h6 pre blockquote figcaption caption address tr td th".split())
 # Elements that never hold article text.
 SKIPPED = set(
     "head title script style noscript template svg math iframe object canvas audio video nav footer aside form button "
@@ -49,7 +51,7 @@ _NAME_PARTS = re.compile(r"[a-z]+")
 
 
 class Line(NamedTuple):
-    """Text of one block, the tags inside it, and the numbers of the elements around it, outermost first."""
+    """Text of one block, the tags inside it, and the numbers of the regions around it, outermost first."""
 
     text: str
     tags: int
@@ -63,7 +65,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.regions: set[int] = set()
-        self.open: list[tuple[str, int, bool]] = []  # tag, number or -1 for inline elements, whether skipped
+        self.open: list[tuple[str, int, bool]] = []  # tag, number or -1 if no region, whether skipped
         self.names = Counter()
         self.skipped = self.elements = self.tags = 0
         self.parts: list[str] = []
@@ -110,7 +112,7 @@ class PageLines(HTMLParser):
         self.elements += 1
         if tag in REGIONS:
             self.regions.add(self.elements)
-        self.open.append((tag, -1 if tag in INLINE else self.elements, skipped))
+        self.open.append((tag, -1 if tag in INLINE or tag in PIECES else self.elements, skipped))
         self.names[tag] += 1
         self.skipped += skipped
 
@@ -176,7 +178,7 @@ def main_text(html: str) -> str:
             total += len(line.text)
             for number in line.around:
                 weight[number] += len(line.text)
-    # An article or main element that holds dense text, else the innermost element that holds most of it.
+    # An article or main element that holds dense text, else the innermost region that holds most of it.
     marked = {number for number in parser.regions if weight[number]}
     if not marked:
         holding = [number for number, chars in weight.items() if chars >= REGION_SHARE * total]

@@ -83,7 +83,7 @@ MORE_KINDS = [
     ),
     Kind(
         "local_phone",
-        r"(?<![0-9+.(-])0[0-9][\x20()0-9-]{5,16}+(?![0-9])",
+        r"(?<![0-9+.(-])(?<![0-9]\x20)0[0-9][\x20()0-9-]{5,16}+(?![0-9])",
         _digits_between(8, 12),
         0.2,
         r"phone|call|mobile|telefon|handy|t[ée]l\b|tel[ée]fono",
