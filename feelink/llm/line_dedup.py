@@ -74,7 +74,7 @@ def without_repeated_passages(
     cut = materialize(documents.withColumn("__order", order).withColumn(text_col, chunks))
     spread = cut.select("__order", F.explode(text_col).alias("chunk")).where(_is_passage(F.col("chunk"), passage_chars))
     hashed = spread.select("__order", F.xxhash64("chunk").alias("hash"), "chunk")
-    # Only hashes cross the network for all chunks; texts follow for hashes that occur in more than one document.
+    # Hashes alone tell which chunks may repeat; only the texts of those are compared and kept for later steps.
     repeated = (
         hashed.groupBy("hash")
         .agg(F.min("__order").alias("low"), F.max("__order").alias("high"))
