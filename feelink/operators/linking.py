@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from feelink.functions.text import concat_code, name_key
 from feelink.operators import cleaning
 from feelink.operators.ordering import asc_last, top_k_per_group
-from feelink.operators.substring import candidate_pairs
+from feelink.operators.substring import candidate_counts, candidate_pairs
 from feelink.schemas import LINKED_COLUMNS, PAYMENT_FIELDS
 from feelink.session import materialize
 
@@ -100,9 +100,11 @@ def facility_term_stats(terms: DataFrame, facilities: DataFrame, literal: bool =
     from one aggregate over the master instead of a pairing.
     """
     active = active_facilities(facilities)
-    pairs = candidate_pairs(terms.filter(F.col("term").isNotNull()), active, literal)
-    per_term = pairs.groupBy("term").agg(
-        F.count(F.lit(1)).alias("site_cands"), F.min(_facility_struct()).alias("site_pick")
+    picks = active.select("account_id", _facility_struct().alias("site_pick"))
+    per_term = (
+        candidate_counts(terms, active, literal)
+        .join(picks, "account_id")
+        .select("term", F.col("candidates").alias("site_cands"), "site_pick")
     )
     everything = active.filter(F.col("name").isNotNull()).agg(
         F.count(F.lit(1)).alias("site_cands"), F.min(_facility_struct()).alias("site_pick")
@@ -111,20 +113,12 @@ def facility_term_stats(terms: DataFrame, facilities: DataFrame, literal: bool =
     return per_term.unionByName(everything.withColumn("term", F.lit(None).cast("string")))
 
 
-def link_plan(
-    payments: DataFrame,
-    doctors: DataFrame,
-    facilities: DataFrame,
-    literal: bool = False,
-    keep_site_match: bool = False,
-) -> DataFrame:
-    """One row per payment with the outcome of every linking pass.
+def doctor_plan(payments: DataFrame, doctors: DataFrame, facilities: DataFrame) -> DataFrame:
+    """One row per payment with the outcome of the code pass and the doctor name pass.
 
     Columns: the payment fields; ``n_doc``/``n_fac`` (active masters sharing
-    its codes) and ``n_fac_unnamed``; for the doctor pass ``doc_in_pass``,
-    ``doc_rows``, ``doc_cands``, ``doc_joined``, ``doc_status``,
-    ``doc_match``; for the facility pass ``site_in_pass``, ``site_rows``,
-    ``site_cands``, ``site_joined``, ``site_status``, ``site_match``.
+    its codes) and ``n_fac_unnamed``; ``doc_in_pass``, ``doc_rows``,
+    ``doc_cands``, ``doc_joined``, ``doc_status``, ``doc_match``.
     """
     doc_codes = active_doctors(doctors).groupBy("payee_code").agg(F.count(F.lit(1)).alias("n_doc"))
     fac_codes = (
@@ -143,7 +137,7 @@ def link_plan(
     # Pass 2: doctors by name key, for payments no doctor code matched.
     doc_in_pass = F.col("n_doc") == 0
     doc_rows = F.greatest(F.col("n_fac"), F.lit(1))
-    with_doc = (
+    return (
         base.join(doctor_name_stats(doctors), "name_key", "left")
         .withColumn("doc_in_pass", doc_in_pass)
         .withColumn("doc_rows", F.when(doc_in_pass, doc_rows))
@@ -160,6 +154,22 @@ def link_plan(
         .drop("doc_pick")
     )
 
+
+def link_plan(
+    payments: DataFrame,
+    doctors: DataFrame,
+    facilities: DataFrame,
+    literal: bool = False,
+    keep_site_match: bool = False,
+) -> DataFrame:
+    """One row per payment with the outcome of every linking pass.
+
+    Adds to the columns of ``doctor_plan`` those of the facility pass:
+    ``site_in_pass``, ``site_rows``, ``site_cands``, ``site_joined``,
+    ``site_status``, ``site_match``.
+    """
+    with_doc = doctor_plan(payments, doctors, facilities)
+
     # Pass 3: which rows still lack a master facility name after pass 2.
     doc_matched = F.coalesce(F.col("doc_status") == "matched", F.lit(False))
     multiplier = F.greatest(F.col("n_doc"), F.lit(1))

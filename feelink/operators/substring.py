@@ -1,17 +1,18 @@
-"""Substring search of facility names, blocked by character bigrams.
+"""Substring search of facility names, by equality on pieces of the names.
 
 A sheet's facility name is a search term: a facility is a candidate when its
 official name matches ``'%' + term + '%'`` (``%`` and ``_`` inside the term are
 wildcards, a backslash is literal, case counts), or, with ``literal=True``,
 when the name simply contains the term.
 
-Comparing every distinct term with every facility is a nested loop of
-terms x facilities.  Instead, every literal piece of a term must occur in a
-matching name, so each of the term's character bigrams does too.  Each term is
-joined by equality on its *rarest* bigram to the facilities whose names hold
-that bigram, and only those pairs are verified with the pattern.  Terms with
-no bigram (single characters around wildcards) are few and take the nested
-loop.  Both forms give the same pairs; tests check that.
+A term without wildcards is contained in a name exactly when it equals one of
+the name's substrings.  So names are cut into their substrings of the lengths
+that occur among the terms, and an equality join does the search: its work
+grows with the names, not with terms x names.
+
+A term with wildcards is joined on its *rarest* gram (a bigram, a character,
+or the empty string, which every name holds) to the names with that gram, and
+only those pairs are verified with the pattern.
 """
 
 from __future__ import annotations
@@ -21,22 +22,7 @@ from pyspark.sql import functions as F
 
 from feelink.functions.text import like_pattern
 
-
-def _bigrams(text: Column) -> Column:
-    """Distinct two-character substrings of each string, as an array."""
-    return F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(text) - 1, F.lit(1))),
-            lambda i: F.substring(text, i, 2),
-        )
-    )
-
-
-def _term_bigrams(term: Column, literal: bool) -> Column:
-    """Bigrams of the literal pieces of a term (pieces split at wildcards)."""
-    pieces = F.array(term) if literal else F.split(term, "[%_]")
-    grams = F.flatten(F.transform(pieces, lambda p: F.filter(_bigrams(p), lambda g: F.length(g) == 2)))
-    return F.array_distinct(grams)
+WILDCARDS = "[%_]"
 
 
 def name_matches(name: Column, term: Column, literal: bool = False) -> Column:
@@ -46,44 +32,76 @@ def name_matches(name: Column, term: Column, literal: bool = False) -> Column:
     return F.coalesce(F.like(name, like_pattern(term)), F.lit(False))
 
 
-def candidate_pairs(
-    terms: DataFrame,
-    facilities: DataFrame,
-    literal: bool = False,
-    blocked: bool = True,
-) -> DataFrame:
-    """All ``(term, facility)`` pairs where the facility's name matches the term.
+def _split_terms(terms: DataFrame, literal: bool) -> tuple[DataFrame, DataFrame]:
+    """The non-NULL terms without and with wildcards."""
+    known = terms.select("term").filter(F.col("term").isNotNull())
+    wild = F.lit(False) if literal else F.col("term").rlike(WILDCARDS)
+    return known.filter(~wild), known.filter(wild)
 
-    ``terms`` has a ``term`` column of distinct non-NULL strings;
-    ``facilities`` has ``account_id`` and ``name`` plus any other columns,
-    which are carried into the result.  Facilities without a name never match.
-    """
-    named = facilities.filter(F.col("name").isNotNull())
-    terms = terms.select("term").filter(F.col("term").isNotNull())
-    if not blocked:
-        return terms.join(named, name_matches(F.col("name"), F.col("term"), literal))
 
-    posting = named.select("account_id", F.explode(_bigrams(F.col("name"))).alias("gram")).filter(
-        F.length("gram") == 2
+def _name_substrings(named: DataFrame, plain: DataFrame) -> DataFrame:
+    """``(term, account_id)`` for each distinct substring of a name that is as long as some term."""
+    # At most as many values as a cell has characters.
+    lengths = plain.agg(F.collect_set(F.length("term"))).first()[0]
+    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.length("name"))
+    substrings = F.transform(
+        fitting,
+        lambda n: F.transform(
+            F.sequence(F.lit(1), F.length("name") - n + 1), lambda at: F.substring(F.col("name"), at, n)
+        ),
     )
-    frequency = posting.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-    with_grams = terms.select("term", _term_bigrams(F.col("term"), literal).alias("grams"))
+    return named.select(F.explode(F.array_distinct(F.flatten(substrings))).alias("term"), "account_id")
 
-    # Terms without any bigram are compared with every named facility.
-    short = with_grams.filter(F.size("grams") == 0).select("term")
-    short_pairs = short.join(named, name_matches(F.col("name"), F.col("term"), literal))
 
-    # Every other term probes the posting list of its rarest bigram; a bigram
-    # that no name holds means the term has no candidate at all.
+def _grams(text: Column) -> Column:
+    """The empty string and the distinct characters and bigrams of a string."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    grams = F.transform(starts, lambda at: F.array(F.lit(""), F.substring(text, at, 1), F.substring(text, at, 2)))
+    return F.array_distinct(F.flatten(grams))
+
+
+def _wildcard_pairs(wild: DataFrame, named: DataFrame) -> DataFrame:
+    """``(term, account_id)`` for the terms with wildcards."""
+    posting = named.select("account_id", "name", F.explode(_grams(F.col("name"))).alias("gram"))
+    frequency = posting.groupBy("gram").agg(F.count(F.lit(1)).alias("names"))
+    # A gram that no name holds means the term has no candidate at all.
     rarest = (
-        with_grams.filter(F.size("grams") > 0)
-        .select("term", F.explode("grams").alias("gram"))
+        wild.select("term", F.explode(F.flatten(F.transform(F.split("term", WILDCARDS), _grams))).alias("gram"))
         .join(frequency, "gram", "left")
         .groupBy("term")
-        .agg(F.min(F.struct(F.coalesce(F.col("df"), F.lit(0)).alias("df"), F.col("gram"))).alias("pick"))
-        .filter(F.col("pick.df") > 0)
-        .select("term", F.col("pick.gram").alias("gram"))
+        .agg(F.min(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "gram")).alias("pick"))
+        .filter("pick.names > 0")
+        .select("term", "pick.gram")
     )
-    probed = rarest.join(posting, "gram").select("term", "account_id")
-    long_pairs = probed.join(named, "account_id").filter(name_matches(F.col("name"), F.col("term"), literal))
-    return long_pairs.unionByName(short_pairs)
+    return posting.join(rarest, "gram").filter(name_matches(F.col("name"), F.col("term"))).select("term", "account_id")
+
+
+def candidate_pairs(terms: DataFrame, facilities: DataFrame, literal: bool = False) -> DataFrame:
+    """All ``(term, facility)`` pairs where the facility's name matches the term.
+
+    ``terms`` has a ``term`` column of distinct non-NULL strings;
+    ``facilities`` has distinct ``account_id`` and ``name`` plus any other
+    columns, which are carried into the result.  Facilities without a name
+    never match.
+    """
+    named = facilities.filter(F.col("name").isNotNull())
+    plain, wild = _split_terms(terms, literal)
+    pairs = _name_substrings(named, plain).join(plain, "term")
+    if not literal:
+        pairs = pairs.unionByName(_wildcard_pairs(wild, named))
+    return pairs.join(named, "account_id")
+
+
+def candidate_counts(terms: DataFrame, facilities: DataFrame, literal: bool = False) -> DataFrame:
+    """Per term with candidates: how many (``candidates``) and the smallest ``account_id``.
+
+    Counts are taken per substring before terms are looked up, so a word that
+    a third of all names hold is summed up where the names are read.
+    """
+    named = facilities.filter(F.col("name").isNotNull())
+    plain, wild = _split_terms(terms, literal)
+    figures = [F.count(F.lit(1)).alias("candidates"), F.min("account_id").alias("account_id")]
+    counts = _name_substrings(named, plain).groupBy("term").agg(*figures).join(plain, "term")
+    if literal:
+        return counts
+    return counts.unionByName(_wildcard_pairs(wild, named).groupBy("term").agg(*figures))

@@ -94,6 +94,11 @@ def plan(spark: SparkSession, data_dir: str, literal: bool = False, keep_site_ma
     return linking.link_plan(payments(spark, data_dir), doctors, facilities, literal, keep_site_match)
 
 
+def doctor_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-payment plan up to the doctor name pass, without any facility search."""
+    return linking.doctor_plan(payments(spark, data_dir), *masters(spark, data_dir))
+
+
 def linked(spark: SparkSession, data_dir: str, keep_site_match: bool = False) -> DataFrame:
     """The linked table."""
     doctors, facilities = masters(spark, data_dir)
@@ -111,7 +116,7 @@ def link_masters_keep_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doctor_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linking.doctor_name_match(plan(spark, data_dir))
+    return linking.doctor_name_match(doctor_plan(spark, data_dir))
 
 
 def facility_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +128,7 @@ def facility_name_match_literal(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def doctor_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linking.doctor_name_candidates(plan(spark, data_dir), _t(spark, data_dir, "doctors"))
+    return linking.doctor_name_candidates(doctor_plan(spark, data_dir), _t(spark, data_dir, "doctors"))
 
 
 def facility_substring_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +140,7 @@ def substring_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_diagnostics_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linking.match_diagnostics_doctor(plan(spark, data_dir), _t(spark, data_dir, "doctors"))
+    return linking.match_diagnostics_doctor(doctor_plan(spark, data_dir), _t(spark, data_dir, "doctors"))
 
 
 def match_diagnostics_facility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feelink.operators import cleaning, linking, routing, summary
+from feelink.operators.substring import candidate_counts, candidate_pairs
 from feelink.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -38,3 +39,16 @@ def test_relational_jobs_run_without_python(spark, inputs):
         text = _plan_text(df)
         assert not any(node in text for node in PYTHON_NODES), text
         assert "CartesianProduct" not in text
+
+
+def test_substring_search_needs_no_nested_loop(spark):
+    terms = spark.createDataFrame([("a",), ("%",), ("a_b",), ("North",)], "term STRING")
+    names = spark.createDataFrame([(1, "North Clinic"), (2, None)], "account_id BIGINT, name STRING")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found in (candidate_pairs(terms, names), candidate_counts(terms, names)):
+            text = _plan_text(found)
+            assert "CartesianProduct" not in text and "NestedLoop" not in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

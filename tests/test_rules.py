@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feelink.functions import text
 from feelink.operators import changes, linking, ordering, routing
-from feelink.operators.substring import candidate_pairs
+from feelink.operators.substring import candidate_counts, candidate_pairs, name_matches
 
 ALPHABET = "ab%_\\ 病院"
 
@@ -21,11 +21,12 @@ ALPHABET = "ab%_\\ 病院"
     names=st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=8)), min_size=1, max_size=8),
     literal=st.booleans(),
 )
-def test_blocked_substring_join_equals_nested_loop(spark, terms, names, literal):
+def test_substring_search_equals_nested_loop(spark, terms, names, literal):
     t = spark.createDataFrame([(x,) for x in terms], "term STRING")
     f = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "account_id BIGINT, name STRING")
-    blocked = {tuple(r) for r in candidate_pairs(t, f, literal, blocked=True).select("term", "account_id").collect()}
-    nested = {tuple(r) for r in candidate_pairs(t, f, literal, blocked=False).select("term", "account_id").collect()}
+    searched = [tuple(r) for r in candidate_pairs(t, f, literal).select("term", "account_id").collect()]
+    nested = t.join(f.filter("name IS NOT NULL"), name_matches(F.col("name"), F.col("term"), literal))
+    nested = [tuple(r) for r in nested.select("term", "account_id").collect()]
     import re
 
     def matches(term, name):
@@ -37,7 +38,11 @@ def test_blocked_substring_join_equals_nested_loop(spark, terms, names, literal)
         return re.search(pattern, name, re.S) is not None
 
     brute = {(a, i) for a in terms for i, n in enumerate(names) if matches(a, n)}
-    assert blocked == nested == brute
+    assert sorted(searched) == sorted(nested) == sorted(brute)
+    counted = {r.term: (r.candidates, r.account_id) for r in candidate_counts(t, f, literal).collect()}
+    assert counted == {
+        term: (len(ids), min(ids)) for term in terms if (ids := [i for found, i in brute if found == term])
+    }
 
 
 def test_render_template_rules(spark):
