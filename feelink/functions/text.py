@@ -79,8 +79,8 @@ def like_pattern(term: Column | str) -> Column:
 
 
 def previous_month(c: Column | str) -> Column:
-    """Step a ``yyyyMM`` month back by one."""
-    return F.date_format(F.add_months(F.to_date(_col(c), "yyyyMM"), -1), "yyyyMM")
+    """Step a ``yyyyMM`` month back by one; text that is no month gives NULL."""
+    return F.date_format(F.add_months(F.try_to_date(_col(c), "yyyyMM"), -1), "yyyyMM")
 
 
 def bundle_file_name(*parts: Column | str) -> Column:

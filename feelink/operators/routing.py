@@ -10,10 +10,10 @@ used as a literal filter, which prunes snapshot partitions at the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feelink.functions.text import bundle_file_name
+from feelink.functions.text import bundle_file_name, previous_month
 from feelink.operators.linking import coded_facilities
 from feelink.operators.ordering import asc_last, ordered_positions
 from feelink.operators.summary import SUMMARY_CTES
@@ -21,6 +21,7 @@ from feelink.schemas import REPORT_COLUMNS, ROUTING_COLUMNS
 
 DEFAULT_AS_OF = "202412"
 MAX_SHEET_ROWS = 1_048_576
+MONTH_TEXT = "^[0-9]{4}(0[1-9]|1[0-2])$"
 
 REPORT_OUTPUT = ["report_pos", "payee_code", "site_code"] + REPORT_COLUMNS + ROUTING_COLUMNS
 # Report order: doctor code, facility code, area, position, category, then
@@ -190,6 +191,38 @@ def summary_route_flags(summary: DataFrame, positions: DataFrame, staff: DataFra
     )
 
 
+def territory_handovers(positions: DataFrame, staff: DataFrame) -> DataFrame:
+    """Facilities and areas whose set of sales representatives differs from the previous month's.
+
+    Months that either snapshot lacks are not compared, nor are values of ``yearmon`` that are no ``yyyyMM`` month.
+    """
+    month = F.col("yearmon").rlike(MONTH_TEXT)
+    shared = positions.select("yearmon").where(month).distinct().join(staff, "yearmon", "left_semi")
+    compared = shared.select("yearmon", previous_month("yearmon").alias("previous_yearmon")).join(
+        shared.select(F.col("yearmon").alias("previous_yearmon")), "previous_yearmon"
+    )
+    # Each snapshot month counts as the later one of a comparison, the earlier one of another, or both.
+    side_of = F.create_map("yearmon", F.lit("after"), "previous_yearmon", F.lit("before"))
+    sides = compared.select("*", F.explode(side_of).alias("snapshot", "side"))
+    people = staff.select("yearmon", "area_code", "position_code", "rep_name").distinct()
+    reps = (
+        positions.select("yearmon", "site_code", "area_code", "position_code")
+        .distinct()
+        .join(people, ["yearmon", "area_code", "position_code"], "left")
+        .withColumnRenamed("yearmon", "snapshot")
+        .join(sides, "snapshot")
+    )
+
+    def on_side(side: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("rep_name")))).alias(f"reps_{side}")
+
+    return (
+        reps.groupBy("yearmon", "site_code", "area_code", "previous_yearmon")
+        .agg(on_side("before"), on_side("after"))
+        .where("reps_before != reps_after")
+    )
+
+
 def territory_coverage(facilities: DataFrame, positions: DataFrame, staff: DataFrame) -> DataFrame:
     """Per snapshot month and area: facilities covered, unknown facilities,
     positions, and positions without a staff row that month."""
@@ -415,3 +448,33 @@ SELECT (SELECT yearmon FROM month) AS yearmon,
        (SELECT count(*) FROM names WHERE route = 'district') AS district_files,
        (SELECT count(*) FROM names WHERE route = 'rep') AS rep_files"""
 )
+
+# Check SQL (DuckDB): representatives of every compared month, side by side.
+TERRITORY_HANDOVERS_SQL = """
+WITH months AS (
+  SELECT yearmon FROM facility_positions WHERE regexp_full_match(yearmon, '[0-9]{4}(0[1-9]|1[0-2])')
+  INTERSECT SELECT yearmon FROM position_staff
+),
+compared AS (
+  SELECT a.yearmon, b.yearmon AS previous_yearmon FROM months a
+  JOIN months b ON strptime(b.yearmon || '01', '%Y%m%d') = strptime(a.yearmon || '01', '%Y%m%d') - INTERVAL 1 MONTH
+),
+reps AS (
+  SELECT p.yearmon, p.site_code, p.area_code,
+         coalesce(list(DISTINCT s.rep_name ORDER BY s.rep_name) FILTER (s.rep_name IS NOT NULL), []) AS reps
+  FROM facility_positions p LEFT JOIN position_staff s USING (yearmon, area_code, position_code)
+  GROUP BY p.yearmon, p.site_code, p.area_code
+),
+keys AS (
+  SELECT c.yearmon, c.previous_yearmon, r.site_code, r.area_code
+  FROM compared c JOIN reps r ON r.yearmon = c.yearmon
+  UNION
+  SELECT c.yearmon, c.previous_yearmon, r.site_code, r.area_code
+  FROM compared c JOIN reps r ON r.yearmon = c.previous_yearmon
+)
+SELECT k.yearmon, k.site_code, k.area_code, k.previous_yearmon, coalesce(b.reps, []) AS reps_before,
+       coalesce(a.reps, []) AS reps_after
+FROM keys k
+LEFT JOIN reps b ON b.yearmon = k.previous_yearmon AND b.site_code = k.site_code AND b.area_code = k.area_code
+LEFT JOIN reps a ON a.yearmon = k.yearmon AND a.site_code = k.site_code AND a.area_code = k.area_code
+WHERE coalesce(b.reps, []) <> coalesce(a.reps, [])"""

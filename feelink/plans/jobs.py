@@ -19,7 +19,7 @@ from feelink.operators import changes, cleaning, export, linking, messages, repo
 from feelink.schemas import ddl
 from feelink.session import materialize, new_run_dir, shared_dir
 from feelink.sources import workbooks
-from feelink.sources.tables import append_table, overwrite_table, read_table
+from feelink.sources.tables import append_table, overwrite_table, read_table, stored_table
 
 DEFAULT_AS_OF = routing.DEFAULT_AS_OF
 DEFAULT_RUN_TIME = dt.datetime(2025, 1, 31, 9, 0, 0)
@@ -35,6 +35,15 @@ def _stable_dir(spark: SparkSession, data_dir: str, table: str) -> str:
     return os.path.join(shared_dir(spark), "feelink", "tables", digest, table)
 
 
+def _store_counts(spark: SparkSession, data_dir: str, job: str, counts: DataFrame) -> None:
+    overwrite_table(counts, _stable_dir(spark, data_dir, f"{job}_counts"))
+
+
+def stored_counts(spark: SparkSession, data_dir: str, job: str) -> DataFrame | None:
+    """One row on what the last run of a job read, wrote or changed, or None before its first run."""
+    return stored_table(spark, _stable_dir(spark, data_dir, f"{job}_counts"))
+
+
 # ------------------------------------------------------------ cleaning
 
 
@@ -44,7 +53,9 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean payment rows, stored as the payments table and read back."""
-    return overwrite_table(payments(spark, data_dir), _stable_dir(spark, data_dir, "payments"))
+    stored = overwrite_table(payments(spark, data_dir), _stable_dir(spark, data_dir, "payments"))
+    _store_counts(spark, data_dir, "payments", stored.agg(F.count(F.lit(1)).alias("rows_written")))
+    return stored
 
 
 def dedupe_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +89,9 @@ def scanned_workbooks(spark: SparkSession, data_dir: str, sheet: str = cleaning.
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workbooks.workbook_rows(scanned_workbooks(spark, data_dir))
+    scanned = scanned_workbooks(spark, data_dir)
+    _store_counts(spark, data_dir, "workbook_scan", workbooks.scan_counts(scanned))
+    return workbooks.workbook_rows(scanned)
 
 
 # ------------------------------------------------------------ linking
@@ -99,20 +112,25 @@ def doctor_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.doctor_plan(payments(spark, data_dir), *masters(spark, data_dir))
 
 
-def linked(spark: SparkSession, data_dir: str, keep_site_match: bool = False) -> DataFrame:
+def linked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linked table."""
-    doctors, facilities = masters(spark, data_dir)
-    p = plan(spark, data_dir, keep_site_match=keep_site_match)
-    return linking.linked_rows(p, doctors, facilities, keep_site_match)
+    return linking.linked_rows(plan(spark, data_dir), *masters(spark, data_dir))
+
+
+def _stored_links(spark: SparkSession, data_dir: str, table: str, keep_site_match: bool) -> DataFrame:
+    """The linked table, stored with its matches per pass and read back."""
+    p = materialize(plan(spark, data_dir, keep_site_match=keep_site_match))
+    _store_counts(spark, data_dir, table, linking.link_counts(p))
+    rows = linking.linked_rows(p, *masters(spark, data_dir), keep_site_match)
+    return overwrite_table(rows, _stable_dir(spark, data_dir, table))
 
 
 def link_masters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linked table, stored and read back."""
-    return overwrite_table(linked(spark, data_dir), _stable_dir(spark, data_dir, "linked"))
+    return _stored_links(spark, data_dir, "linked", keep_site_match=False)
 
 
 def link_masters_keep_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    return overwrite_table(linked(spark, data_dir, True), _stable_dir(spark, data_dir, "linked_keep_site"))
+    return _stored_links(spark, data_dir, "linked_keep_site", keep_site_match=True)
 
 
 def doctor_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,13 +173,9 @@ def quality_gate(spark: SparkSession, data_dir: str, ignore_warn: bool = True) -
 
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary; it reads the linked table three ways, so that is stored first."""
-    return summary.payment_summary(materialize(linked(spark, data_dir)))
-
-
-def stored_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment summary, checkpointed for the routing jobs that read it twice."""
-    return materialize(payment_summary(spark, data_dir))
+    """The summary, stored and read back; it reads the linked table three ways, so that is stored first."""
+    rows = summary.payment_summary(materialize(linked(spark, data_dir)))
+    return overwrite_table(rows, _stable_dir(spark, data_dir, "payment_summary"))
 
 
 def payment_summary_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,14 +205,14 @@ def route_report(spark: SparkSession, data_dir: str, route: str, as_of: str = DE
     """One route's report over the data folder's payment summary."""
     positions, staff = snapshots(spark, data_dir)
     month = routing.chosen_month(positions, staff, as_of)
-    return routing.route_report(stored_summary(spark, data_dir), positions, staff, month, route)
+    return routing.route_report(payment_summary(spark, data_dir), positions, staff, month, route)
 
 
 def reports_for(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """Both routes' reports from one stored summary."""
     positions, staff = snapshots(spark, data_dir)
     month = routing.chosen_month(positions, staff, as_of)
-    summ = stored_summary(spark, data_dir)
+    summ = payment_summary(spark, data_dir)
     return (
         routing.route_report(summ, positions, staff, month, "district"),
         routing.route_report(summ, positions, staff, month, "rep"),
@@ -247,7 +261,12 @@ def grouped_workbook_sink(spark: SparkSession, data_dir: str, run_time: dt.datet
 def summary_route_flags(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     positions, staff = snapshots(spark, data_dir)
     month = routing.chosen_month(positions, staff, as_of)
-    return routing.summary_route_flags(stored_summary(spark, data_dir), positions, staff, month)
+    return routing.summary_route_flags(payment_summary(spark, data_dir), positions, staff, month)
+
+
+def territory_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities whose representatives changed since the previous month, for reports and follow-up."""
+    return routing.territory_handovers(*snapshots(spark, data_dir))
 
 
 def territory_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,19 +363,30 @@ def facility_changes_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.update_by_key(*_facility_tables(spark, data_dir)).drop("updated")
+    changed = materialize(changes.update_by_key(*_facility_tables(spark, data_dir)))
+    _store_counts(spark, data_dir, "update_by_key", changed.agg(F.count_if("updated").alias("rows_updated")))
+    return changed.drop("updated")
 
 
 def update_where(spark: SparkSession, data_dir: str, on_date: int = 20250131) -> DataFrame:
-    return changes.update_where(_t(spark, data_dir, "facilities"), on_date).drop("updated")
+    changed = materialize(changes.update_where(_t(spark, data_dir, "facilities"), on_date))
+    _store_counts(spark, data_dir, "update_where", changed.agg(F.count_if("updated").alias("rows_updated")))
+    return changed.drop("updated")
 
 
 def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.delete_rows(*_facility_tables(spark, data_dir))
+    facilities, updates = _facility_tables(spark, data_dir)
+    kept = materialize(changes.delete_rows(facilities, updates))
+    deleted = F.count(F.lit(1)) - F.lit(kept.count())
+    _store_counts(spark, data_dir, "delete_rows", facilities.agg(deleted.alias("rows_deleted")))
+    return kept
 
 
 def save_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.save_rows(*_facility_tables(spark, data_dir)).drop("change")
+    changed = materialize(changes.save_rows(*_facility_tables(spark, data_dir)))
+    counts = [F.count_if(F.col("change") == kind).alias(f"rows_{kind}") for kind in ("inserted", "updated")]
+    _store_counts(spark, data_dir, "save_rows", changed.agg(*counts))
+    return changed.drop("change")
 
 
 def table_append_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +394,9 @@ def table_append_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     facilities, updates = _facility_tables(spark, data_dir)
     target = os.path.join(new_run_dir(spark, "facility_master"), "facilities")
     stored = overwrite_table(facilities, target)
-    return append_table(changes.new_facilities(stored, updates), target)
+    added = materialize(changes.new_facilities(stored, updates))
+    _store_counts(spark, data_dir, "table_append_keys", added.agg(F.count(F.lit(1)).alias("rows_written")))
+    return append_table(added, target)
 
 
 # Declared schema that facility change rows are conformed to: the master's

@@ -26,6 +26,7 @@ CASES = {
     "district_bundles": (jobs.district_bundles, routing.DISTRICT_BUNDLES_SQL),
     "rep_bundles": (jobs.rep_bundles, routing.REP_BUNDLES_SQL),
     "summary_route_flags": (jobs.summary_route_flags, routing.SUMMARY_ROUTE_FLAGS_SQL),
+    "territory_handovers": (jobs.territory_handovers, routing.TERRITORY_HANDOVERS_SQL),
     "territory_coverage": (jobs.territory_coverage, routing.TERRITORY_COVERAGE_SQL),
     "single_lookup": (jobs.single_lookup, reports.SINGLE_LOOKUP_SQL),
     "duplicate_master_codes": (jobs.duplicate_master_codes, reports.DUPLICATE_MASTER_CODES_SQL),
