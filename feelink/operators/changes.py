@@ -9,7 +9,7 @@ messages and orders them by send time, never by arrival.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,18 +121,40 @@ def _is_numeric(t: T.DataType) -> bool:
     return isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType))
 
 
-def conform_schema(df: DataFrame, target: T.StructType) -> DataFrame:
+def enum_value(name: Column, values: Mapping[str, int]) -> Column:
+    """The number of an enumeration name, ignoring case.  NULL stays NULL; an unknown name fails the job."""
+    known = F.create_map(*[F.lit(part) for key, number in values.items() for part in (key.lower(), number)])
+    unknown = F.raise_error(F.concat(F.lit("unknown enumeration name: "), name)).cast("int")
+    return F.when(name.isNotNull(), F.coalesce(F.try_element_at(known, F.lower(name)), unknown))
+
+
+def conform_schema(
+    df: DataFrame,
+    target: T.StructType,
+    sources: Mapping[str, str] | None = None,
+    ignored: Collection[str] = (),
+    enums: Mapping[str, Mapping[str, int]] | None = None,
+) -> DataFrame:
     """Project rows onto a declared schema.
 
     Input columns bind to target columns whose names equal them ignoring
-    case; other input columns are dropped.  Values are cast to the target
-    type; a NULL or missing number becomes 0, a missing string stays NULL.
+    case, or to those that ``sources`` (target name to input name) gives;
+    other input columns are dropped.  Values are cast to the target type; a
+    NULL or missing number becomes 0, a missing string stays NULL.  Target
+    columns in ``ignored`` are left out, and those in ``enums`` hold the
+    numbers of the names found in the input.
     """
     by_name = {c.lower(): c for c in df.columns}
+    sources, enums = sources or {}, enums or {}
     out = []
     for field in target.fields:
-        source = by_name.get(field.name.lower())
-        value = F.col(source).cast(field.dataType) if source else F.lit(None).cast(field.dataType)
+        if field.name in ignored:
+            continue
+        source = by_name.get(sources.get(field.name, field.name).lower())
+        value = F.col(source) if source else F.lit(None)
+        if source and field.name in enums:
+            value = enum_value(value, enums[field.name])
+        value = value.cast(field.dataType)
         if _is_numeric(field.dataType):
             value = F.coalesce(value, F.lit(0).cast(field.dataType))
         out.append(value.alias(field.name))
@@ -240,6 +262,11 @@ SELECT coalesce(CAST(account_id AS BIGINT), 0) AS ACCOUNT_ID, code_hi AS Code_Hi
        name_kana, coalesce(CAST(deleted_ymd AS INTEGER), 0) AS deleted_ymd, CAST(NULL AS VARCHAR) AS region
 FROM facility_updates"""
 
+CONFORM_MAPPED_SCHEMA_SQL = """
+SELECT coalesce(account_id, 0) AS facility_id, CASE lower(action) WHEN 'save' THEN 1 WHEN 'delete' THEN 2 END AS change,
+       name AS facility_name, name_kana, coalesce(deleted_ymd, 0) AS deleted_ymd, sent_at AS changed_at
+FROM facility_updates"""
+
 COLUMN_CONVERTERS_SQL = """
 SELECT contact_id, payee_code, name, nullif(replace(replace(name, ' ', ''), '　', ''), '') AS name_key, name_kana,
        CAST(try_strptime(CAST(nullif(deleted_ymd, 0) AS VARCHAR), '%Y%m%d') AS DATE) AS deleted_on,

@@ -155,19 +155,10 @@ def doctor_plan(payments: DataFrame, doctors: DataFrame, facilities: DataFrame)
     )
 
 
-def link_plan(
-    payments: DataFrame,
-    doctors: DataFrame,
-    facilities: DataFrame,
-    literal: bool = False,
-    keep_site_match: bool = False,
+def facility_pass_input(
+    payments: DataFrame, doctors: DataFrame, facilities: DataFrame, keep_site_match: bool = False
 ) -> DataFrame:
-    """One row per payment with the outcome of every linking pass.
-
-    Adds to the columns of ``doctor_plan`` those of the facility pass:
-    ``site_in_pass``, ``site_rows``, ``site_cands``, ``site_joined``,
-    ``site_status``, ``site_match``.
-    """
+    """The stored doctor plan with ``site_in_pass`` and ``site_rows``: which rows facility names are searched for."""
     with_doc = doctor_plan(payments, doctors, facilities)
 
     # Pass 3: which rows still lack a master facility name after pass 2.
@@ -183,12 +174,16 @@ def link_plan(
         site_rows = F.when(doc_matched, F.lit(1)).otherwise(unnamed_rows)
     # The facility pass reads these rows twice (its search terms, and the
     # join of the verdicts back), so the payment-level table is stored once.
-    with_rows = materialize(
+    return materialize(
         with_doc.withColumn("site_rows", site_rows.cast("bigint")).withColumn("site_in_pass", F.col("site_rows") > 0)
     )
+
+
+def facility_pass(with_rows: DataFrame, facilities: DataFrame, literal: bool = False) -> DataFrame:
+    """Adds the outcome of the facility name search to the result of ``facility_pass_input``."""
     terms = with_rows.filter("site_in_pass").select(F.col("site_name").alias("term")).distinct()
     stats = facility_term_stats(terms, facilities, literal)
-    with_site = (
+    return (
         with_rows.join(stats, with_rows["site_name"].eqNullSafe(stats["term"]) & with_rows["site_in_pass"], "left")
         .drop("term")
         .withColumn("site_cands", F.when(F.col("site_in_pass"), F.coalesce(F.col("site_cands"), F.lit(0))))
@@ -207,7 +202,22 @@ def link_plan(
         .withColumn("site_match", F.when(F.col("site_status") == "matched", F.col("site_pick")))
         .drop("site_pick")
     )
-    return with_site
+
+
+def link_plan(
+    payments: DataFrame,
+    doctors: DataFrame,
+    facilities: DataFrame,
+    literal: bool = False,
+    keep_site_match: bool = False,
+) -> DataFrame:
+    """One row per payment with the outcome of every linking pass.
+
+    Adds to the columns of ``doctor_plan`` those of the facility pass:
+    ``site_in_pass``, ``site_rows``, ``site_cands``, ``site_joined``,
+    ``site_status``, ``site_match``.
+    """
+    return facility_pass(facility_pass_input(payments, doctors, facilities, keep_site_match), facilities, literal)
 
 
 def linked_rows(plan: DataFrame, doctors: DataFrame, facilities: DataFrame, keep_site_match: bool = False) -> DataFrame:
@@ -435,6 +445,39 @@ def match_diagnostics_facility(
     )
 
 
+def match_diagnostics_literal(with_rows: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Payments that a literal facility search leaves unresolved, with their outcome when wildcards count.
+
+    ``with_rows`` is the result of ``facility_pass_input``.
+    """
+    unresolved = facility_pass(with_rows, facilities, literal=True).filter(
+        F.col("site_status").isin("not_found", "ambiguous")
+    )
+    wildcard = facility_pass(with_rows, facilities).select(*KEY, F.col("site_status").alias("wildcard_status"))
+    return unresolved.join(wildcard, KEY).select(
+        *KEY,
+        (F.col("row_id") + 2).alias("sheet_row"),
+        "site_name",
+        F.col("site_status").alias("status"),
+        F.col("site_joined").alias("joined"),
+        F.col("site_cands").cast("bigint").alias("candidate_count"),
+        "wildcard_status",
+    )
+
+
+def literal_candidates(unresolved: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Every facility that holds an unresolved ``site_name`` literally; a blank name is held by all that have a name."""
+    active = active_facilities(facilities)
+    terms = unresolved.select(F.col("site_name").alias("term")).distinct()
+    pairs = candidate_pairs(terms, active, literal=True).select("term", "account_id", "site_code", "name")
+    if not terms.filter(F.col("term").isNull()).isEmpty():
+        named = active.filter(F.col("name").isNotNull())
+        pairs = pairs.unionByName(
+            named.select(F.lit(None).cast("string").alias("term"), "account_id", "site_code", "name")
+        )
+    return pairs.withColumnRenamed("term", "site_name")
+
+
 def quality_gate(plan: DataFrame, ignore_warn: bool = True) -> DataFrame:
     """One verdict row: may the linked payments be reported?
 
@@ -687,6 +730,25 @@ def _literal_ctes() -> str:
     return LINKED_CTES.replace(old, "contains(f.name, coalesce(s.site_name, ''))")
 
 
+MATCH_DIAGNOSTICS_LITERAL_SQL = (
+    "WITH"
+    + cleaning.CLEAN_PAYMENTS_CTES
+    + LINKED_CTES
+    + """,
+searched AS (
+  SELECT s.source_file, s.row_id, count(*) AS joined, count(f.account_id) AS found, count(DISTINCT f.account_id) AS candidates,
+         min(f.site_code) AS code
+  FROM step2 s LEFT JOIN fac_active f ON f.name IS NOT NULL AND contains(f.name, coalesce(s.site_name, ''))
+  WHERE s.m_site_name IS NULL
+  GROUP BY s.source_file, s.row_id
+)
+SELECT p.source_file, p.row_id, p.row_id + 2 AS sheet_row, p.site_name,
+       CASE WHEN l.joined = 1 THEN 'not_found' ELSE 'ambiguous' END AS status, l.joined, l.candidates AS candidate_count,
+       w.status AS wildcard_status
+FROM searched l JOIN site_match w USING (source_file, row_id) JOIN payments p USING (source_file, row_id)
+WHERE NOT (l.joined = 1 AND l.found = 1 AND l.code IS NOT NULL)"""
+)
+
 LINKED_KEEP_SITE_SQL = "WITH" + cleaning.CLEAN_PAYMENTS_CTES + _keep_site_ctes() + "\nSELECT * FROM linked"
 
 FACILITY_NAME_MATCH_LITERAL_SQL = (

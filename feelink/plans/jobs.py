@@ -165,6 +165,24 @@ def match_diagnostics_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.match_diagnostics_facility(plan(spark, data_dir), _t(spark, data_dir, "facilities"))
 
 
+def match_diagnostics_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a literal facility search would leave unresolved, to judge the switch before it is turned on.
+
+    All candidates of the names in the result are stored as a table, see ``stored_literal_candidates``.
+    """
+    doctors, facilities = masters(spark, data_dir)
+    searched = linking.facility_pass_input(payments(spark, data_dir), doctors, facilities)
+    unresolved = materialize(linking.match_diagnostics_literal(searched, facilities))
+    overwrite_table(
+        linking.literal_candidates(unresolved, facilities), _stable_dir(spark, data_dir, "literal_candidates")
+    )
+    return unresolved
+
+
+def stored_literal_candidates(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    return stored_table(spark, _stable_dir(spark, data_dir, "literal_candidates"))
+
+
 def quality_gate(spark: SparkSession, data_dir: str, ignore_warn: bool = True) -> DataFrame:
     return linking.quality_gate(plan(spark, data_dir), ignore_warn)
 
@@ -411,6 +429,26 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.conform_schema(_t(spark, data_dir, "facility_updates"), CONFORM_TARGET)
 
 
+# Facility changes under other names, with the action as a number.
+MAPPED_TARGET = ddl(
+    "facility_id BIGINT, change INT, facility_name STRING, name_kana STRING, deleted_ymd INT, changed_at TIMESTAMP, "
+    "code_hi STRING, code_lo STRING"
+)
+MAPPED_SOURCES = {"facility_id": "ACCOUNT_ID", "change": "Action", "facility_name": "Name", "changed_at": "SENT_AT"}
+CHANGE_KINDS = {"save": 1, "delete": 2}
+
+
+def conform_mapped_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facility change feed under a declared schema that renames, leaves out and enumerates columns."""
+    return changes.conform_schema(
+        _t(spark, data_dir, "facility_updates"),
+        MAPPED_TARGET,
+        MAPPED_SOURCES,
+        ignored=("code_hi", "code_lo"),
+        enums={"change": CHANGE_KINDS},
+    )
+
+
 def column_converters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doctors read with a date converter, a name-key converter and an
     is-active row hook."""

@@ -40,6 +40,8 @@ CASES = {
     "delete_rows": (jobs.delete_rows, changes.DELETE_ROWS_SQL),
     "save_rows": (jobs.save_rows, changes.SAVE_ROWS_SQL),
     "table_append_keys": (jobs.table_append_keys, changes.TABLE_APPEND_KEYS_SQL),
+    "conform_mapped_schema": (jobs.conform_mapped_schema, changes.CONFORM_MAPPED_SCHEMA_SQL),
+    "match_diagnostics_literal": (jobs.match_diagnostics_literal, linking.MATCH_DIAGNOSTICS_LITERAL_SQL),
     "conform_schema": (jobs.conform_schema, changes.CONFORM_SCHEMA_SQL),
     "column_converters": (jobs.column_converters, changes.COLUMN_CONVERTERS_SQL),
     "clean_payments": (jobs.clean_payments, cleaning.CLEAN_PAYMENTS_SQL),
