@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feelink.operators import table_changes
 from feelink.operators.ordering import ordered_positions
+from feelink.operators.table_changes import AFFECTED
 from feelink.schemas import FACILITY_COLUMNS
 
 VALUE_COLUMNS = [c for c in FACILITY_COLUMNS if c != "account_id"]
@@ -55,37 +57,26 @@ def latest_saves(updates: DataFrame) -> DataFrame:
 
 
 def update_by_key(facilities: DataFrame, updates: DataFrame) -> DataFrame:
-    """Overwrite every non-key column of rows with a save message, NULLs included.
-
-    Adds ``updated`` (true for rewritten rows) so the caller can count them.
-    """
-    joined = facilities.join(latest_saves(updates), "account_id", "left")
-    hit = F.col("new").isNotNull()
-    return joined.select(
-        "account_id",
-        *[F.when(hit, F.col("new." + c)).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
-        hit.alias("updated"),
-    )
+    """Overwrite every non-key column of rows with a save message, NULLs included; marks the rewritten rows."""
+    saves = latest_saves(updates).select("account_id", "new.*")
+    return table_changes.update_by_key(facilities, saves, ["account_id"], VALUE_COLUMNS).select(*FACILITY_COLUMNS, AFFECTED)
 
 
 def update_where(facilities: DataFrame, on_date: int = 20250131) -> DataFrame:
-    """Soft-delete active facilities without a name; adds ``updated``."""
-    hit = F.col("name").isNull() & (F.col("deleted_ymd").isNull() | (F.col("deleted_ymd") == 0))
-    return facilities.select(
-        *[c for c in FACILITY_COLUMNS if c != "deleted_ymd"],
-        F.when(hit, F.lit(on_date)).otherwise(F.col("deleted_ymd")).cast("int").alias("deleted_ymd"),
-        hit.alias("updated"),
-    ).select(*FACILITY_COLUMNS, "updated")
+    """Soft-delete active facilities without a name; marks the rewritten rows."""
+    nameless = F.col("name").isNull() & (F.col("deleted_ymd").isNull() | (F.col("deleted_ymd") == 0))
+    return table_changes.update_where(facilities, nameless, {"deleted_ymd": F.lit(on_date)})
 
 
 def delete_rows(facilities: DataFrame, updates: DataFrame, deleted_before: int = 20200101) -> DataFrame:
-    """Remove rows named by delete messages or deleted before a date.
+    """Mark the rows to remove: those named by delete messages or deleted before a date.
 
     A row whose condition is NULL (no deletion date) stays.
     """
-    doomed = distinct_messages(updates).filter((F.col("action") == "delete") & names_facility()).select("account_id")
+    named = distinct_messages(updates).filter((F.col("action") == "delete") & names_facility())
     old = (F.col("deleted_ymd") > 0) & (F.col("deleted_ymd") < deleted_before)
-    return facilities.join(doomed, "account_id", "left_anti").filter(~F.coalesce(old, F.lit(False)))
+    marked = table_changes.delete_by_key(facilities, named, ["account_id"])
+    return marked.withColumn(AFFECTED, F.col(AFFECTED) | F.coalesce(old, F.lit(False)))
 
 
 def new_facilities(facilities: DataFrame, updates: DataFrame) -> DataFrame:
@@ -111,7 +102,7 @@ def save_rows(facilities: DataFrame, updates: DataFrame) -> DataFrame:
     Adds ``change``: 'updated', 'inserted' or NULL.
     """
     updated = update_by_key(facilities, updates).select(
-        *FACILITY_COLUMNS, F.when(F.col("updated"), F.lit("updated")).alias("change")
+        *FACILITY_COLUMNS, F.when(F.col(AFFECTED), F.lit("updated")).alias("change")
     )
     inserted = new_facilities(facilities, updates).withColumn("change", F.lit("inserted"))
     return updated.unionByName(inserted)

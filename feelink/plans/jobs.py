@@ -15,11 +15,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feelink.operators import changes, cleaning, export, linking, messages, reports, routing, summary
+from feelink.operators import changes, cleaning, corrections, export, linking, messages, reports, reruns, routing, summary
+from feelink.operators.table_changes import AFFECTED, TableChange, apply_changes, remaining
 from feelink.schemas import ddl
 from feelink.session import materialize, new_run_dir, shared_dir
 from feelink.sources import workbooks
 from feelink.sources.tables import append_table, overwrite_table, read_table, stored_table
+from feelink.streaming.facility_master import refreshed_master
 
 DEFAULT_AS_OF = routing.DEFAULT_AS_OF
 DEFAULT_RUN_TIME = dt.datetime(2025, 1, 31, 9, 0, 0)
@@ -117,20 +119,52 @@ def linked(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.linked_rows(plan(spark, data_dir), *masters(spark, data_dir))
 
 
-def _stored_links(spark: SparkSession, data_dir: str, table: str, keep_site_match: bool) -> DataFrame:
-    """The linked table, stored with its matches per pass and read back."""
-    p = materialize(plan(spark, data_dir, keep_site_match=keep_site_match))
+def store_links(
+    spark: SparkSession, data_dir: str, p: DataFrame, table: str = "linked", keep_site_match: bool = False
+) -> DataFrame:
+    """The linked table of a stored link plan, stored with its matches per pass and read back."""
     _store_counts(spark, data_dir, table, linking.link_counts(p))
     rows = linking.linked_rows(p, *masters(spark, data_dir), keep_site_match)
     return overwrite_table(rows, _stable_dir(spark, data_dir, table))
 
 
 def link_masters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored_links(spark, data_dir, "linked", keep_site_match=False)
+    return store_links(spark, data_dir, materialize(plan(spark, data_dir)))
 
 
 def link_masters_keep_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored_links(spark, data_dir, "linked_keep_site", keep_site_match=True)
+    p = materialize(plan(spark, data_dir, keep_site_match=True))
+    return store_links(spark, data_dir, p, "linked_keep_site", keep_site_match=True)
+
+
+def correct_links(spark: SparkSession, data_dir: str, decisions: DataFrame) -> DataFrame:
+    """Apply facility decisions to the stored linked table and summarise again, without a new import.
+
+    The corrected linked table and its summary are stored, beside the number of linked rows that changed.
+    """
+    stored = stored_table(spark, _stable_dir(spark, data_dir, "linked"))
+    if stored is None:
+        raise FileNotFoundError("no linked table is stored; run link_masters first")
+    marked = corrections.correct_facilities(stored, decisions, _t(spark, data_dir, "facilities"))
+    marked = overwrite_table(marked, _stable_dir(spark, data_dir, "linked_corrected"))
+    _store_counts(spark, data_dir, "linked_corrected", marked.agg(F.count_if(AFFECTED).alias("rows_updated")))
+    rows = summary.payment_summary(marked.drop(AFFECTED))
+    return overwrite_table(rows, _stable_dir(spark, data_dir, "payment_summary_corrected"))
+
+
+def master_refresh_relink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose facility changes once the facility master has taken in its change feed.
+
+    The refreshed master and the payments linked to it are stored.
+    """
+    doctors, facilities = masters(spark, data_dir)
+    refreshed = overwrite_table(
+        refreshed_master(facilities, _t(spark, data_dir, "facility_updates")), _stable_dir(spark, data_dir, "facilities_refreshed")
+    )
+    paid = materialize(payments(spark, data_dir))
+    before = linking.link_masters(paid, doctors, facilities)
+    after = overwrite_table(linking.link_masters(paid, doctors, refreshed), _stable_dir(spark, data_dir, "linked_refreshed"))
+    return corrections.changed_facility_codes(before, after)
 
 
 def doctor_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +221,12 @@ def quality_gate(spark: SparkSession, data_dir: str, ignore_warn: bool = True) -
     return linking.quality_gate(plan(spark, data_dir), ignore_warn)
 
 
+def plan_reruns(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    """The snapshot month and gate verdict of every requested rerun."""
+    gate = quality_gate(spark, data_dir, ignore_warn=False)
+    return reruns.rerun_plan(requests, *snapshots(spark, data_dir), gate)
+
+
 # ------------------------------------------------------------ summaries
 
 
@@ -382,22 +422,20 @@ def facility_changes_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = materialize(changes.update_by_key(*_facility_tables(spark, data_dir)))
-    _store_counts(spark, data_dir, "update_by_key", changed.agg(F.count_if("updated").alias("rows_updated")))
-    return changed.drop("updated")
+    _store_counts(spark, data_dir, "update_by_key", changed.agg(F.count_if(AFFECTED).alias("rows_updated")))
+    return changed.drop(AFFECTED)
 
 
 def update_where(spark: SparkSession, data_dir: str, on_date: int = 20250131) -> DataFrame:
     changed = materialize(changes.update_where(_t(spark, data_dir, "facilities"), on_date))
-    _store_counts(spark, data_dir, "update_where", changed.agg(F.count_if("updated").alias("rows_updated")))
-    return changed.drop("updated")
+    _store_counts(spark, data_dir, "update_where", changed.agg(F.count_if(AFFECTED).alias("rows_updated")))
+    return changed.drop(AFFECTED)
 
 
 def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    facilities, updates = _facility_tables(spark, data_dir)
-    kept = materialize(changes.delete_rows(facilities, updates))
-    deleted = F.count(F.lit(1)) - F.lit(kept.count())
-    _store_counts(spark, data_dir, "delete_rows", facilities.agg(deleted.alias("rows_deleted")))
-    return kept
+    marked = materialize(changes.delete_rows(*_facility_tables(spark, data_dir)))
+    _store_counts(spark, data_dir, "delete_rows", marked.agg(F.count_if(AFFECTED).alias("rows_deleted")))
+    return remaining(marked)
 
 
 def save_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,6 +455,19 @@ def table_append_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_table(added, target)
 
 
+def change_tables(spark: SparkSession, data_dir: str, tables: list[str], listed: list[TableChange]) -> DataFrame:
+    """Apply a list of changes to input tables, store every changed table, and report the rows each change affected."""
+    changed, report = apply_changes({name: _t(spark, data_dir, name) for name in tables}, listed)
+    for name, after in changed.items():
+        overwrite_table(after, _stable_dir(spark, data_dir, f"changed_{name}"))
+    return report
+
+
+def stored_change(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
+    """A table as the last list of changes left it."""
+    return stored_table(spark, _stable_dir(spark, data_dir, f"changed_{table}"))
+
+
 # Declared schema that facility change rows are conformed to: the master's
 # columns spelled as the target spells them, plus a column the feed lacks.
 CONFORM_TARGET = ddl(

@@ -84,6 +84,13 @@ def merge_state(current: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.select("account_id", *[F.col("s." + c).alias(c) for c in VALUE_COLUMNS + ["v_sent_at", "v_update_id"]], "deleted")
 
 
+def refreshed_master(base: DataFrame, messages: DataFrame) -> DataFrame:
+    """The master that the stream ends with after these messages, worked out in one step."""
+    first_new_id = (base.agg(F.max("account_id")).first()[0] or 0) + 1
+    state = merge_state(_state_of_base(base), _messages_as_state(messages, first_new_id))
+    return state.filter(~F.col("deleted")).select(*FACILITY_COLUMNS)
+
+
 def apply_batch(batch: DataFrame, batch_id: int, store_dir: str, base: DataFrame) -> None:
     """Write master version ``batch_id``: the last committed version plus this batch."""
     spark = batch.sparkSession
