@@ -27,8 +27,9 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that earlier ones hold; those of which nothing is left are copies and go."""
-    cleaned = without_repeated_passages(docs)
-    emptied = (F.col("removed_chunks") > 0) & (F.trim(F.translate("text", "\t\n\x0b\f\r", "")) == "")
+    removed = "__removed_chunks"
+    cleaned = without_repeated_passages(docs, removed_col=removed)
+    emptied = (F.col(removed) > 0) & (F.trim(F.translate("text", "\t\n\x0b\f\r", "")) == "")
     return cleaned.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.length("text").cast("long")).select(
         *docs.columns
     )

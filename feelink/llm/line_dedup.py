@@ -61,11 +61,12 @@ def without_repeated_passages(
     passage_chars: int = PASSAGE_CHARS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    removed_col: str = "removed_chunks",
 ) -> DataFrame:
     """Documents with all their columns, their text without the passages that stand in a document of smaller id.
 
     A passage is a chunk of several lines, or a single long line.  Within one document only its first copy stays.
-    ``removed_chunks`` counts what was taken from a document.  Rows without an id count as one last document, and rows
+    ``removed_col`` counts what was taken from a document and replaces a column of that name.  Rows without an id count as one last document, and rows
     that repeat an id as one document; a null text stays null.
     """
     last = F.lit((1 << 63) - 1)
@@ -96,9 +97,9 @@ def without_repeated_passages(
     return (
         cut.join(taken, "__order", "left")
         .withColumn("__kept", F.filter(text_col, stays))
-        .withColumn("removed_chunks", F.when(F.col(text_col).isNull(), 0).otherwise(removed))
+        .withColumn(removed_col, F.when(F.col(text_col).isNull(), 0).otherwise(removed))
         .withColumn(text_col, F.array_join("__kept", "\n"))
-        .select(*documents.columns, "removed_chunks")
+        .select(*(name for name in documents.columns if name != removed_col), removed_col)
     )
 
 

@@ -169,16 +169,16 @@ def one_of_each_group(
 
     Of rows that repeat an id within a group one stays, and of a group without ids one row stays.
     """
-    mark, root = "__simhash", "__simhash_root"
+    mark, root, rivals = "__simhash", "__simhash_root", "__simhash_rivals"
     marked = materialize(documents.withColumn(mark, fingerprint(F.col(text_col), shingle_words)))
     groups = near_duplicate_groups(marked, max_bits, id_col, mark)
     slim = marked.select(F.col(id_col).alias("id"), F.col(mark).alias("fingerprint"))
     first = slim.join(groups, "fingerprint").where(F.col("id").eqNullSafe(F.col("component_id")))
     # Rows that may stay, with the number of rows competing for the one place of their group.
-    rivals = first.groupBy("root").agg(F.count("*").alias("rivals"))
-    kept = materialize(first.distinct().join(rivals, "root").select("id", "fingerprint", "root", "rivals"))
+    competing = first.groupBy("root").agg(F.count("*").alias("rivals"))
+    kept = materialize(first.distinct().join(competing, "root").select("id", "fingerprint", "root", "rivals"))
     chosen = marked.join(
         kept, marked[id_col].eqNullSafe(kept.id) & (marked[mark] == kept.fingerprint)
-    ).select(*(marked[name] for name in documents.columns), kept.root.alias(root), "rivals")
-    alone = chosen.where("rivals = 1").select(*documents.columns)
-    return alone.unionByName(chosen.where("rivals > 1").dropDuplicates([root]).select(*documents.columns))
+    ).select(*(marked[name] for name in documents.columns), kept.root.alias(root), kept.rivals.alias(rivals))
+    alone = chosen.where(F.col(rivals) == 1).select(*documents.columns)
+    return alone.unionByName(chosen.where(F.col(rivals) > 1).dropDuplicates([root]).select(*documents.columns))
