@@ -1,8 +1,8 @@
-"""Remove passages that repeat across documents, at boundaries that the content itself chooses.
+"""Remove passages that repeat across documents, whole and wherever they stand.
 
-A text is cut into chunks of lines.  A rolling hash over each two neighbouring lines decides whether a chunk ends there,
-so a passage is cut alike wherever it stands, also when lines before it come or go.  Of the chunks with equal text, only
-those in the document with the smallest id stay.
+A text is compared by its long lines and by each two neighbouring lines.  All pairs of lines inside a repeated passage
+repeat too, so it goes from its first line to its last, whatever stands around it.  Of equal passages only the first stays,
+in the document with the smallest id.
 """
 
 from __future__ import annotations
@@ -12,52 +12,53 @@ from pyspark.sql import functions as F
 
 from feelink.session import materialize
 
-# A chunk ends after one in this many lines, on average.
-CHUNK_LINES = 4
-# A line of this many characters is a passage by itself and forms its own chunk.
+# A line of this many characters, or of more than this many words, is a passage by itself.
 PASSAGE_CHARS = 200
+PASSAGE_WORDS = 50
 
+_BLANK = r"\x20\x09-\x0D"
 
-def line_chunks(text: Column, chunk_lines: int = CHUNK_LINES, passage_chars: int = PASSAGE_CHARS) -> Column:
-    """Chunks of a text as an array of strings, which joined by line ends give the text again.
+
+def line_chunks(text: Column) -> Column:
+    """Lines of a text, each with the blank lines after it, as an array of strings; joined by line ends they give the text.
 
     A null text is cut like an empty one, into one empty chunk.
     """
+    return F.split(F.coalesce(text, F.lit("")), rf"\n(?=[\x20\x09\x0B-\x0D]*+[^{_BLANK}])")
 
-    def cut(lines: Column) -> Column:
-        def opens(line: Column, at: Column) -> Column:
-            previous = F.get(lines, at - 1)
-            rolled = F.xxhash64(previous).bitwiseXOR(F.shiftleft(F.xxhash64(line), 1))
-            return (
-                (at == 0)
-                | (F.length(line) >= passage_chars)
-                | (F.length(previous) >= passage_chars)
-                | (F.pmod(rolled, F.lit(chunk_lines)) == 0)
-            )
 
-        def join(starts: Column) -> Column:
-            def chunk(start: Column, number: Column) -> Column:
-                end = F.coalesce(F.get(starts, number + 1), F.size(lines))
-                return F.array_join(F.slice(lines, start + 1, end - start), "\n")
+def _pieces(chunks: Column, passage_chars: int) -> Column:
+    """What a text is compared by: the place of a first line, the place of a last line, and the text of both.
 
-            return F.transform(starts, chunk)
+    These are the long lines, and the pairs of neighbours that are not both long.  Blank lines and outer white space do not
+    count.  Places without a piece hold null.
+    """
 
-        marks = F.transform(lines, lambda line, at: F.when(opens(line, at), at))
-        return F.get(F.transform(F.array(F.filter(marks, lambda at: at.isNotNull())), join), F.lit(0))
+    def is_long(line: Column) -> Column:
+        many_words = line.rlike(rf"^(?:[^{_BLANK}]++[{_BLANK}]++){{{PASSAGE_WORDS}}}")
+        return (F.length(line) >= passage_chars) | ((F.length(line) > 2 * PASSAGE_WORDS) & many_words)
 
-    # An array of one lets its element be worked out once and used many times.
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    return F.get(F.transform(F.array(lines), cut), F.lit(0))
+    def cut(lines: Column) -> Column:
+        def piece(first: Column, last: Column, text: Column) -> Column:
+            return F.struct(first.alias("first"), last.alias("last"), text.alias("text"))
+
+        def pieces(line: Column, at: Column) -> Column:
+            following = F.get(lines, at + 1)
+            paired = (line != "") & following.isNotNull() & ~(is_long(line) & is_long(following))
+            return F.array(
+                F.when(is_long(line), piece(at, at, line)),
+                F.when(paired, piece(at, at + 1, F.concat(line, F.lit("\n"), following))),
+            )
 
+        return F.flatten(F.transform(lines, pieces))
 
-def _is_passage(chunk: Column, passage_chars: int) -> Column:
-    """Whether a chunk has two lines with text, or is long enough by itself."""
-    return (F.length(chunk) >= passage_chars) | chunk.rlike(r"[^\x20\x09-\x0D][^\n]*\n[^\n]*?[^\x20\x09-\x0D]")
+    # An array of one lets its element be worked out once and used many times.
+    lines = F.transform(chunks, lambda chunk: F.btrim(chunk, F.lit(" \t\n\x0b\f\r")))
+    return F.get(F.transform(F.array(lines), cut), F.lit(0))
 
 
 def without_repeated_passages(
     documents: DataFrame,
-    chunk_lines: int = CHUNK_LINES,
     passage_chars: int = PASSAGE_CHARS,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -65,39 +66,38 @@ def without_repeated_passages(
 ) -> DataFrame:
     """Documents with all their columns, their text without the passages that stand in a document of smaller id.
 
-    A passage is a chunk of several lines, or a single long line.  Within one document only its first copy stays.
-    ``removed_col`` counts what was taken from a document and replaces a column of that name.  Rows without an id count as one last document, and rows
-    that repeat an id as one document; a null text stays null.
+    A passage is a run of several lines, or a single long line.  Within one document only its first copy stays.
+    ``removed_col`` counts the lines taken from a document and replaces a column of that name.  Every row is a document of
+    its own; those without an id come last.  A null text stays null.
     """
-    last = F.lit((1 << 63) - 1)
-    order = F.coalesce(F.col(id_col).cast("long"), last)
-    chunks = F.when(F.col(text_col).isNotNull(), line_chunks(F.col(text_col), chunk_lines, passage_chars))
-    cut = materialize(documents.withColumn("__order", order).withColumn(text_col, chunks))
-    spread = cut.select("__order", F.explode(text_col).alias("chunk")).where(_is_passage(F.col("chunk"), passage_chars))
-    hashed = spread.select("__order", F.xxhash64("chunk").alias("hash"), "chunk")
-    # Hashes alone tell which chunks may repeat; only the texts of those are compared and kept for later steps.
-    repeated = (
-        hashed.groupBy("hash")
-        .agg(F.min("__order").alias("low"), F.max("__order").alias("high"))
-        .where("low < high")
-        .select("hash")
+    order = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
+    chunks = F.when(F.col(text_col).isNotNull(), line_chunks(F.col(text_col)))
+    # Stored, so that a row has the same number in every step.
+    cut = materialize(
+        documents.withColumns({"__order": order, "__row": F.monotonically_increasing_id(), text_col: chunks})
+    )
+    spread = cut.select("__order", "__row", F.explode(_pieces(F.col(text_col), passage_chars)).alias("piece"))
+    pieces = spread.where("piece IS NOT NULL").select(
+        F.xxhash64("piece.text").alias("hash"),
+        F.unhex(F.sha2("piece.text", 256)).alias("digest"),
+        F.struct("__order", "__row", "piece.first").alias("place"),
+        "piece.last",
+    )
+    # Short hashes tell which pieces may repeat; only those are compared by a digest that stands for their text.
+    # Each side is stored, so that the joins shuffle both themselves and can split the rows of a very common passage.
+    repeated = materialize(pieces.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = materialize(pieces.join(repeated, "hash", "left_semi").drop("hash"))
+    originals = materialize(suspects.groupBy("digest").agg(F.min("place").alias("original"), F.count("*").alias("copies")))
+    copies = suspects.join(originals.where("copies > 1"), "digest").where("place > original")
+    taken = copies.groupBy("place.__row").agg(
+        F.flatten(F.collect_list(F.sequence("place.first", "last"))).alias("__taken")
     )
-    suspects = materialize(hashed.join(repeated, "hash", "left_semi"))
-    # Stored, so that the join below shuffles both sides itself and can split the rows of a very common passage.
-    first = materialize(suspects.groupBy("hash", "chunk").agg(F.min("__order").alias("first")))
-    copies = suspects.join(first, ["hash", "chunk"]).where("__order > first")
-    taken = copies.groupBy("__order").agg(F.collect_set("hash").alias("__taken"))
-
-    def stays(chunk: Column, at: Column) -> Column:
-        again = F.array_position(text_col, chunk) <= at
-        foreign = F.coalesce(F.array_contains("__taken", F.xxhash64(chunk)), F.lit(False))
-        return ~(_is_passage(chunk, passage_chars) & (again | foreign))
-
-    removed = F.coalesce(F.size(text_col) - F.size("__kept"), F.lit(0))
+    places = F.sequence(F.lit(0), F.size(text_col) - 1)
+    kept = F.transform(F.array_except(places, "__taken"), lambda at: F.get(text_col, at))
     return (
-        cut.join(taken, "__order", "left")
-        .withColumn("__kept", F.filter(text_col, stays))
-        .withColumn(removed_col, F.when(F.col(text_col).isNull(), 0).otherwise(removed))
+        cut.join(taken, "__row", "left")
+        .withColumn("__kept", F.when(F.col("__taken").isNull(), F.col(text_col)).otherwise(kept))
+        .withColumn(removed_col, F.when(F.col(text_col).isNull(), 0).otherwise(F.size(text_col) - F.size("__kept")))
         .withColumn(text_col, F.array_join("__kept", "\n"))
         .select(*(name for name in documents.columns if name != removed_col), removed_col)
     )

@@ -116,6 +116,25 @@ def test_passages_go_from_all_but_the_first_document(spark):
     assert without_repeated_passages(documents.limit(0)).count() == 0
 
 
+def test_passages_of_short_lines_go_whole_whatever_stands_around_them(spark):
+    # Invented lines: passages of 1 to 12 lines, each in three documents between lines of their own.
+    passages = [[f"Passage {size} says this in line {at}." for at in range(size)] for size in range(2, 13)]
+    passages.append([" ".join("ab"[at % 2] for at in range(51))])  # 51 words in 101 characters
+    rows, own = [], {}
+    for number, passage in enumerate(passages):
+        for copy in range(3):
+            doc_id = 100 * copy + number
+            own[doc_id] = [f"Document {doc_id} begins.", f"Document {doc_id} ends."]
+            gap = "\n\n" if copy == 2 else "\n"
+            rows.append((doc_id, "\n".join([own[doc_id][0], gap.join(passage), own[doc_id][1]])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row.doc_id: row for row in without_repeated_passages(documents).collect()}
+    for doc_id, text in rows:
+        first = doc_id < 100
+        assert found[doc_id].text == (text if first else "\n".join(own[doc_id]))
+        assert found[doc_id].removed_chunks == (0 if first else len(passages[doc_id % 100]))
+
+
 def test_contained_items_equal_brute_force(spark, odd_dir):
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
     items = spark.read.parquet(f"{odd_dir}/benchmark.parquet")
