@@ -2,8 +2,8 @@
 
 A streaming parser turns a page into lines, one per block element, and counts the tags in each.  Menus, adverts and other
 parts that name themselves are left out.  The text-to-tag ratio of the remaining lines is smoothed with a Gaussian and
-split at the threshold between its two clusters; the dense lines select the region of the page that holds them, and the text
-of that region is returned whole.
+split at the threshold between its two clusters; the dense lines select the smallest region of the page that holds them all,
+and the text of that region is returned whole.
 """
 
 from __future__ import annotations
@@ -44,8 +44,6 @@ SELF_CLOSING = set("p li dt dd tr td th".split())
 
 # Lines on which a neighbour still counts fully in the smoothing.
 SMOOTHING_LINES = 1.5
-# Share of the dense text that the chosen region holds.
-REGION_SHARE = 0.7
 
 _NAME_PARTS = re.compile(r"[a-z]+")
 
@@ -172,19 +170,16 @@ def main_text(html: str) -> str:
         return ""
     density = smoothed([len(line.text) / (1.0 + line.tags) for line in lines])
     threshold = cluster_threshold(density)
-    weight, total = Counter(), 0
+    # The article or main elements that hold dense text, else the innermost region that holds all of it.
+    marked, common = set(), None
     for line, value in zip(lines, density):
         if value >= threshold:
-            total += len(line.text)
-            for number in line.around:
-                weight[number] += len(line.text)
-    # An article or main element that holds dense text, else the innermost region that holds most of it.
-    marked = {number for number in parser.regions if weight[number]}
+            marked |= parser.regions.intersection(line.around)
+            common = set(line.around) if common is None else common.intersection(line.around)
     if not marked:
-        holding = [number for number, chars in weight.items() if chars >= REGION_SHARE * total]
-        if not holding:
+        if not common:
             return "\n".join(line.text for line in lines)
-        marked = {max(holding)}
+        marked = {max(common)}
     return "\n".join(line.text for line in lines if not marked.isdisjoint(line.around))
 
 

@@ -128,6 +128,11 @@ def test_patterns_weigh_by_their_clause():
             "<div class='sidebar'><p>" + "side " * 50 + "</p></div><div id=c><p>" + "main text " * 40 + "</p><p>short</p></div>",
             ("main text " * 40).strip() + "\nshort",
         ),
+        (  # a heading beside the body, and a body split over two parts
+            "<div><a href=x>Home</a></div><div><h1>" + "Title " * 20 + "</h1><div><p>" + "one " * 90 + "</p></div><div><p>"
+            + "two " * 30 + "</p></div></div>",
+            "\n".join([("Title " * 20).strip(), ("one " * 90).strip(), ("two " * 30).strip()]),
+        ),
         ("<article><p>story</p><section class='comments'><p>first!</p></section></article>", "story"),
         ("<p>unclosed <b>bold<p>next</i></div>", "unclosed bold\nnext"),
     ],
