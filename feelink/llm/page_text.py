@@ -1,7 +1,7 @@
 """Main text of web pages from the density of text between tags.
 
 A streaming parser turns a page into lines, one per block element, and counts the tags in each.  Menus, adverts and other
-parts that name themselves are left out.  The text-to-tag ratio of the remaining lines is smoothed with a Gaussian and
+parts that name themselves are left out, unless they hold the article.  The text-to-tag ratio of the remaining lines is smoothed with a Gaussian and
 split at the threshold between its two clusters; the dense lines select the smallest region of the page that holds them all,
 and the text of that region is returned whole.
 """
@@ -9,7 +9,6 @@ and the text of that region is returned whole.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -45,15 +44,25 @@ SELF_CLOSING = set("p li dt dd tr td th".split())
 # Lines on which a neighbour still counts fully in the smoothing.
 SMOOTHING_LINES = 1.5
 
-_NAME_PARTS = re.compile(r"[a-z]+")
+# Share of the text, weighted by its density, with which a part stays whatever its name.
+NAMED_SHARE = 0.6
 
 
 class Line(NamedTuple):
-    """Text of one block, the tags inside it, and the numbers of the regions around it, outermost first."""
+    """Text of one block, the tags inside it, and the numbers of the regions around it, outermost first.
+
+    ``parts`` are the pieces of the text, each with the numbers of the elements around it that have a name to skip.
+    """
 
     text: str
     tags: int
     around: tuple[int, ...]
+    parts: list[tuple[tuple[int, ...], str]]
+
+
+def joined(parts: list[tuple[tuple[int, ...], str]]) -> str:
+    """The text of some parts, with single spaces."""
+    return " ".join("".join([text for _, text in parts]).split())
 
 
 class PageLines(HTMLParser):
@@ -63,19 +72,22 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.regions: set[int] = set()
-        self.open: list[tuple[str, int, bool]] = []  # tag, number or -1 if no region, whether skipped
+        # Tag, number or -1 if no region, whether skipped, and the named elements around it.
+        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []
+        self.named: tuple[int, ...] = ()
         self.names = Counter()
         self.skipped = self.elements = self.tags = 0
-        self.parts: list[str] = []
+        self.parts: list[tuple[tuple[int, ...], str]] = []
 
     def _end_line(self) -> None:
-        if text := " ".join("".join(self.parts).split()):
-            self.lines.append(Line(text, self.tags, tuple(number for _, number, _ in self.open if number >= 0)))
+        if text := joined(self.parts):
+            around = tuple([number for _, number, _, _ in self.open if number >= 0])
+            self.lines.append(Line(text, self.tags, around, self.parts))
         self.parts, self.tags = [], 0
 
     def _close(self, tag: str) -> None:
         while True:
-            name, _, skipped = self.open.pop()
+            name, _, skipped, self.named = self.open.pop()
             self.names[name] -= 1
             self.skipped -= skipped
             if name == tag:
@@ -85,11 +97,11 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in INLINE:
             if tag == "br":
-                self.parts.append(" ")
+                self.parts.append((self.named, " "))
         else:
             self._end_line()
             if tag in SELF_CLOSING and self.names[tag]:
-                for name, number, _ in reversed(self.open):
+                for name, number, _, _ in reversed(self.open):
                     if name == tag:
                         self._close(tag)
                         break
@@ -98,19 +110,17 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         inside = any(self.names[region] for region in REGIONS)
-        named = {
-            part
-            for name, value in attrs
-            if name in ("class", "id", "role") and value
-            for part in _NAME_PARTS.findall(value.lower())
-        }
-        skipped = tag in SKIPPED or (tag == "header" and not inside) or (
-            tag not in ("html", "body", *REGIONS) and not named.isdisjoint(SKIPPED_NAMES)
-        )
+        skipped = tag in SKIPPED or (tag == "header" and not inside)
         self.elements += 1
         if tag in REGIONS:
             self.regions.add(self.elements)
-        self.open.append((tag, -1 if tag in INLINE or tag in PIECES else self.elements, skipped))
+        piece = tag in INLINE or tag in PIECES
+        self.open.append((tag, -1 if piece else self.elements, skipped, self.named))
+        if tag not in ("html", "body", *REGIONS):
+            # The id of a piece of text is only a place to link to.
+            names = ("class", "role") if piece else ("class", "id", "role")
+            if any(name in names and value and not SKIPPED_NAMES.isdisjoint(value.lower().split()) for name, value in attrs):
+                self.named += (self.elements,)
         self.names[tag] += 1
         self.skipped += skipped
 
@@ -127,7 +137,7 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
-            self.parts.append(data)
+            self.parts.append((self.named, data))
 
     def close(self) -> None:
         super().close()
@@ -160,12 +170,44 @@ def cluster_threshold(values: list[float]) -> float:
     return threshold
 
 
+def without_named(lines: list[Line], regions: set[int]) -> list[Line]:
+    """Lines without the parts that have a name to skip.
+
+    Such a part stays if it holds most of the dense text, on pages with article or main elements most of the text in those.
+    It also stays if it wraps one of these elements and none of them has text outside such parts.
+    """
+    if not any(named for line in lines for named, _ in line.parts):
+        return lines
+    weight, total, wrapping, free = Counter(), 0.0, set(), False
+    marked = any(not regions.isdisjoint(line.around) for line in lines)
+    for line, density in zip(lines, smoothed([len(line.text) / (1.0 + line.tags) for line in lines])):
+        innermost = max(regions.intersection(line.around), default=0)
+        if marked and not innermost:
+            continue
+        for named, text in line.parts:
+            if chars := len(text.strip()):
+                total += chars * density
+                for number in named:
+                    weight[number] += chars * density
+                wrapping.update(number for number in named if number < innermost)
+                free |= not named
+    kept = {number for number, share in weight.items() if share >= NAMED_SHARE * total}
+    if not free:
+        kept |= wrapping
+    out = []
+    for line in lines:
+        parts = [part for part in line.parts if kept.issuperset(part[0])]
+        if text := joined(parts):
+            out.append(line._replace(text=text, parts=parts))
+    return out
+
+
 def main_text(html: str) -> str:
     """Text of a page's main region, one line per block."""
     parser = PageLines()
     parser.feed(html)
     parser.close()
-    lines = parser.lines
+    lines = without_named(parser.lines, parser.regions)
     if not lines:
         return ""
     density = smoothed([len(line.text) / (1.0 + line.tags) for line in lines])

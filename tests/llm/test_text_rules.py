@@ -133,6 +133,16 @@ def test_patterns_weigh_by_their_clause():
             + "two " * 30 + "</p></div></div>",
             "\n".join([("Title " * 20).strip(), ("one " * 90).strip(), ("two " * 30).strip()]),
         ),
+        ("<div class='page has-sidebar'><article><p>story</p></article></div>", "story"),
+        ("<div class='sidebar'><article><p>a longer story</p></article></div><p>other</p>", "a longer story"),
+        ("<div class=social><article>one</article></div><div class=social><article>two</article></div>", "one\ntwo"),
+        ("<div class='widget'><p>" + "main text " * 40 + "</p></div><p>short</p>", ("main text " * 40).strip()),
+        (
+            "<article><h2 id='related-work'>Work</h2><section id='social-history'><p>past</p></section><h2 id=social>Now</h2>"
+            "<p>text <span class='ad'>buy</span> on</p></article>",
+            "Work\npast\nNow\ntext on",
+        ),
+        ("<article><p>story</p></article><div class='related'><article><p>next</p></article></div>", "story"),
         ("<article><p>story</p><section class='comments'><p>first!</p></section></article>", "story"),
         ("<p>unclosed <b>bold<p>next</i></div>", "unclosed bold\nnext"),
     ],
