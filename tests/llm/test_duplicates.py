@@ -135,6 +135,15 @@ def test_passages_of_short_lines_go_whole_whatever_stands_around_them(spark):
         assert found[doc_id].removed_chunks == (0 if first else len(passages[doc_id % 100]))
 
 
+def test_passages_shared_by_rows_without_an_id_or_with_the_same_one(spark):
+    passage = "Both of these lines\nstand in every row."
+    for doc_id in (None, 5):
+        rows = [(doc_id, f"{passage}\nRow {number} adds this.") for number in range(6)]
+        found = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert sorted(row.removed_chunks for row in found) == [0, 2, 2, 2, 2, 2]
+        assert sorted(row.text.split("\n")[-1] for row in found) == [f"Row {number} adds this." for number in range(6)]
+
+
 def test_contained_items_equal_brute_force(spark, odd_dir):
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
     items = spark.read.parquet(f"{odd_dir}/benchmark.parquet")
