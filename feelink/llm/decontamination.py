@@ -93,6 +93,8 @@ def item_blocks(items: DataFrame, id_col: str = "item_id", text_col: str = "text
     """Broadcast the items in blocks of bounded size, one after the other."""
     spark = items.sparkSession
     texts = items.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    # Equal rows would all fall into one block; stored, so that repeats are removed once and not for every block.
+    texts = materialize(texts.distinct())
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
     for block in range(blocks):

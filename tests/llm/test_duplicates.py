@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from feelink.llm.components import smallest_in_component
-from feelink.llm.decontamination import contained_items, shingles, without_items
+from feelink.llm.decontamination import contained_items, item_blocks, shingles, without_items
 from feelink.llm.line_dedup import line_chunks, without_repeated_passages
 from feelink.llm.simhash import fingerprinted_groups, near_duplicate_groups, one_of_each_group, text_fingerprint
 from feelink.llm.vantage import chained_groups
@@ -167,3 +167,9 @@ def test_items_in_several_blocks(spark, monkeypatch):
     assert [(row.doc_id, row.item_id) for row in contained_items(documents, items).collect()] == [(1, 4)]
     assert sorted(row.doc_id for row in without_items(documents, items).collect()) == [2, 3]
     assert without_items(documents, items.limit(0)).count() == 3
+
+
+def test_repeated_items_are_sent_once(spark):
+    item = (3, "one item that fills every row of the table")
+    items = spark.createDataFrame([item] * 500, "item_id long, text string")
+    assert [block.value for block in item_blocks(items)] == [[item]]
