@@ -12,41 +12,65 @@ pre-aggregated on every map task instead of sorted in one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feelink.functions.text import whole_total
 from feelink.operators import cleaning, linking
 from feelink.operators.ordering import asc_last, ordered_positions
 from feelink.schemas import SUMMARY_COLUMNS
+from feelink.session import materialize
+
+
+# What tells summary rows apart, before any totals.
+GROUP_COLUMNS = [
+    "m_payee_code", "display_name", "m_payee_kana", "m_site_code", "m_site_name", "m_site_kana", "category"
+]
+PARTIAL_TOTALS = T.StructType(
+    [T.StructField(name, T.StringType()) for name in GROUP_COLUMNS]
+    + [
+        T.StructField("payments", T.LongType()),
+        T.StructField("amount", T.DecimalType(38, 0)),
+        T.StructField("dept", T.StringType()),
+    ]
+)
 
 
-def payment_summary(linked: DataFrame, by_code: bool = False) -> DataFrame:
-    """One row per distinct doctor, facility and category with its figures.
+def partial_totals(linked: DataFrame) -> DataFrame:
+    """Payments, amount and greatest department per doctor, facility and category, for rows with a master facility code.
 
-    Rows without a master facility code are not reported.  ``payment_count``
-    counts linked rows (repeats from linking count each time), ``total_amount``
-    sums amounts, ``site_count`` counts distinct facilities and is NULL for
-    a NULL category.  ``dept`` is the greatest department among linked rows of
-    the same doctor code and facility code, any category.
+    Partial totals of different payments merge into those of all of them, see ``merged_totals``.
     """
     reported = linked.filter(F.col("m_site_code").isNotNull()).withColumn(
         "display_name", F.coalesce("m_payee_name", "payee_name")
     )
+    return reported.groupBy(*GROUP_COLUMNS).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum(F.col("amount").cast("decimal(38,0)")).alias("amount"), F.max("dept").alias("dept")
+    )
+
+
+def merged_totals(*parts: DataFrame) -> DataFrame:
+    """One set of partial totals from several."""
+    return reduce(DataFrame.unionByName, parts).groupBy(*GROUP_COLUMNS).agg(
+        F.sum("payments").alias("payments"), F.sum("amount").cast("decimal(38,0)").alias("amount"), F.max("dept").alias("dept")
+    )
+
+
+def summary_of_totals(partial: DataFrame, by_code: bool = False) -> DataFrame:
+    """The payment summary that partial totals add up to; ``partial`` is read three times."""
     group = ["category", "display_name"] + (["m_payee_code"] if by_code else [])
-    totals = reported.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("payment_count"),
+    totals = partial.groupBy(*group).agg(
+        F.sum("payments").alias("payment_count"),
         whole_total("amount").alias("total_amount"),
         F.count_distinct("m_site_code").alias("site_count"),
     )
     depts = (
-        linked.filter(F.col("m_payee_code").isNotNull() & F.col("m_site_code").isNotNull())
-        .groupBy("m_payee_code", "m_site_code")
-        .agg(F.max("dept").alias("dept"))
+        partial.filter(F.col("m_payee_code").isNotNull()).groupBy("m_payee_code", "m_site_code").agg(F.max("dept").alias("dept"))
     )
-    rows = reported.select(
-        "m_payee_code", "display_name", "m_payee_kana", "m_site_code", "m_site_name", "m_site_kana", "category"
-    ).distinct()
+    rows = partial.select(*GROUP_COLUMNS)
     on_group = [rows[c].eqNullSafe(totals[c]) for c in group]
     with_totals = rows.join(totals, on_group).select(rows["*"], "payment_count", "total_amount", "site_count")
     out = with_totals.join(depts, ["m_payee_code", "m_site_code"], "left")
@@ -65,6 +89,19 @@ def payment_summary(linked: DataFrame, by_code: bool = False) -> DataFrame:
     )
 
 
+def payment_summary(linked: DataFrame, by_code: bool = False) -> DataFrame:
+    """One row per distinct doctor, facility and category with its figures.
+
+    Rows without a master facility code are not reported.  ``payment_count``
+    counts linked rows (repeats from linking count each time), ``total_amount``
+    sums amounts, ``site_count`` counts distinct facilities and is NULL for
+    a NULL category.  ``dept`` is the greatest department among linked rows of
+    the same doctor code and facility code, any category.  The linked rows are
+    read once; only their partial totals are stored.
+    """
+    return summary_of_totals(materialize(partial_totals(linked)), by_code)
+
+
 # Report order of summary rows: category, doctor code, then every other
 # column in column order; ascending, binary, NULL last.  It is a total order.
 SUMMARY_ORDER = ["category", "payee_code"] + [c for c in SUMMARY_COLUMNS if c not in ("category", "payee_code")]

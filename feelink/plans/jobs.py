@@ -231,13 +231,13 @@ def plan_reruns(spark: SparkSession, data_dir: str, requests: DataFrame) -> Data
 
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary, stored and read back; it reads the linked table three ways, so that is stored first."""
-    rows = summary.payment_summary(materialize(linked(spark, data_dir)))
+    """The summary, stored and read back."""
+    rows = summary.payment_summary(linked(spark, data_dir))
     return overwrite_table(rows, _stable_dir(spark, data_dir, "payment_summary"))
 
 
 def payment_summary_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.payment_summary(materialize(linked(spark, data_dir)), by_code=True)
+    return summary.payment_summary(linked(spark, data_dir), by_code=True)
 
 
 def paginate(spark: SparkSession, data_dir: str, page: int = 3, items_per_page: int = 50) -> DataFrame:
@@ -375,7 +375,7 @@ def run_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
     month = routing.chosen_month(positions, staff, as_of)
     p = materialize(plan(spark, data_dir))
     doctors, facilities = masters(spark, data_dir)
-    summ = materialize(summary.payment_summary(materialize(linking.linked_rows(p, doctors, facilities))))
+    summ = materialize(summary.payment_summary(linking.linked_rows(p, doctors, facilities)))
     district = routing.route_report(summ, positions, staff, month, "district")
     rep = routing.route_report(summ, positions, staff, month, "rep")
     flags = routing.summary_route_flags(summ, positions, staff, month)

@@ -11,10 +11,10 @@ way that commutes:
   ``update_id``, so a replayed or late message always gets the same id.
 
 So each facility's state is a mergeable summary: the newest save seen with
-its version, and a deletion flag.  Every batch merges its messages into the
-last committed master version and writes version ``v=<batch id>``; a replay
-of a batch rewrites the same version from the same inputs, and nothing is
-applied twice.
+its version, and a deletion flag.  The master is stored in buckets by facility
+id.  Every batch merges its messages into the buckets they touch and leaves the
+others as they are; a replay of a batch writes the same buckets from the same
+inputs, and nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -23,15 +23,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feelink.operators.changes import VALUE_COLUMNS
-from feelink.schemas import FACILITY_COLUMNS, FACILITY_UPDATES
-from feelink.streaming.common import committed_versions
+from feelink.schemas import FACILITIES, FACILITY_COLUMNS, FACILITY_UPDATES
+from feelink.streaming.common import FILES_OF_ANY_AGE, BucketedTable, exists, record_applied
 
 # Version of rows loaded from the base master: older than any message.
 BASE_SENT_AT = "0001-01-01 00:00:00"
 BASE_UPDATE_ID = -1
+# The batch number under which the base master is stored.
+BASE_BATCH = 0
+
+STATE = T.StructType(
+    FACILITIES.fields
+    + [
+        T.StructField("v_sent_at", T.TimestampType()),
+        T.StructField("v_update_id", T.LongType()),
+        T.StructField("deleted", T.BooleanType()),
+    ]
+)
 
 
 def _state_of_base(base: DataFrame) -> DataFrame:
@@ -84,22 +96,29 @@ def merge_state(current: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.select("account_id", *[F.col("s." + c).alias(c) for c in VALUE_COLUMNS + ["v_sent_at", "v_update_id"]], "deleted")
 
 
+def first_new_id(base: DataFrame) -> int:
+    """The id after the greatest one of the base master; 1 for an empty master."""
+    return (base.agg(F.max("account_id")).first()[0] or 0) + 1
+
+
 def refreshed_master(base: DataFrame, messages: DataFrame) -> DataFrame:
     """The master that the stream ends with after these messages, worked out in one step."""
-    first_new_id = (base.agg(F.max("account_id")).first()[0] or 0) + 1
-    state = merge_state(_state_of_base(base), _messages_as_state(messages, first_new_id))
+    state = merge_state(_state_of_base(base), _messages_as_state(messages, first_new_id(base)))
     return state.filter(~F.col("deleted")).select(*FACILITY_COLUMNS)
 
 
+def _stored_state(spark: SparkSession, store_dir: str) -> BucketedTable:
+    return BucketedTable(spark, os.path.join(store_dir, "master"), STATE, "account_id")
+
+
 def apply_batch(batch: DataFrame, batch_id: int, store_dir: str, base: DataFrame) -> None:
-    """Write master version ``batch_id``: the last committed version plus this batch."""
-    spark = batch.sparkSession
-    versions_dir = os.path.join(store_dir, "master")
-    earlier = [v for v in committed_versions(spark, versions_dir) if v < batch_id]
-    current = spark.read.parquet(f"{versions_dir}/v={earlier[-1]}") if earlier else _state_of_base(base)
-    first_new_id = base.agg(F.max("account_id")).first()[0] + 1
-    merged = merge_state(current, _messages_as_state(batch, first_new_id))
-    merged.write.mode("overwrite").parquet(f"{versions_dir}/v={batch_id}")
+    """Merge one batch of messages into the buckets of the master that they touch."""
+    table = _stored_state(batch.sparkSession, store_dir)
+    if batch_id == BASE_BATCH:
+        # Merged versions are numbered from 1, so that a replayed first batch finds the base as it was.
+        table.merge(_state_of_base(base), BASE_BATCH, lambda _, rows: rows)
+    table.merge(_messages_as_state(batch, first_new_id(base)), batch_id + 1, merge_state)
+    record_applied(batch.select(F.col("update_id").alias("item")), batch_id, store_dir)
 
 
 def start_facility_master_stream(
@@ -110,8 +129,11 @@ def start_facility_master_stream(
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over Parquet files of change messages in ``source_dir``."""
-    stream = spark.readStream.schema(FACILITY_UPDATES).option("recursiveFileLookup", "true").parquet(source_dir)
+    """Start the stream over Parquet files of change messages in ``source_dir``.
+
+    ``common.applied_items`` tells which batch applied each message.
+    """
+    stream = spark.readStream.schema(FACILITY_UPDATES).options(**FILES_OF_ANY_AGE).parquet(source_dir)
     writer = stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, store_dir, base)).option(
         "checkpointLocation", checkpoint_dir
     )
@@ -120,8 +142,7 @@ def start_facility_master_stream(
 
 
 def current_master(spark: SparkSession, store_dir: str, base: DataFrame) -> DataFrame:
-    """The facility master after every batch committed so far."""
-    versions_dir = os.path.join(store_dir, "master")
-    versions = committed_versions(spark, versions_dir)
-    state = spark.read.parquet(f"{versions_dir}/v={versions[-1]}") if versions else _state_of_base(base)
-    return state.filter(~F.col("deleted")).select(*FACILITY_COLUMNS)
+    """The facility master after every batch so far; the base master before the first one."""
+    if not exists(spark, os.path.join(store_dir, "master")):
+        return base.select(*FACILITY_COLUMNS)
+    return _stored_state(spark, store_dir).read().filter(~F.col("deleted")).select(*FACILITY_COLUMNS)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feelink.operators import cleaning
 from feelink.schemas import FEE_ROWS, PAYMENTS
-from feelink.streaming.common import BUCKETS, exists
+from feelink.streaming.common import BUCKETS, FILES_OF_ANY_AGE, exists
 
 # Stored raw rows: the sheet rows plus the folder keys they are written under.
 RAW_STORE = T.StructType(
@@ -77,7 +77,7 @@ def start_sheet_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream: Parquet files of raw sheet rows under ``source_dir``."""
-    reader = spark.readStream.schema(FEE_ROWS).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(FEE_ROWS).options(**FILES_OF_ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)

@@ -1,8 +1,8 @@
 """The payment summary kept current while workbooks arrive.
 
-Every batch reads and links only its own workbooks; a payment's links depend on the masters, not on other files.  Totals
-and facility counts are shared between files, so the summary is then made from the linked rows stored so far.  All is
-written under the batch's number or replaced as a whole, so a batch that runs again after a restart counts once.
+Every batch reads and links only its own workbooks; a payment's links depend on the masters, not on other files.  Its
+partial totals are merged into the stored ones, in the buckets of the doctors that the batch names; all other doctors'
+totals stay untouched.  A batch that runs again after a restart merges into what stood before it, so it counts once.
 """
 
 from __future__ import annotations
@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feelink.operators import linking, summary
-from feelink.sources.tables import overwrite_table, stored_table
+from feelink.session import materialize
+from feelink.streaming.common import BucketedTable
 from feelink.streaming.workbook_folder import batch_payments, start_workbook_folder_stream
 
 
+def _stored_totals(spark: SparkSession, store_dir: str) -> BucketedTable:
+    return BucketedTable(spark, os.path.join(store_dir, "totals"), summary.PARTIAL_TOTALS, "display_name")
+
+
 def summarise_batch(spark: SparkSession, batch_id: int, store_dir: str, doctors: DataFrame, facilities: DataFrame) -> None:
-    """Link the workbooks of one batch, then replace the stored summary."""
-    linked_dir = os.path.join(store_dir, "linked")
+    """Link the workbooks of one batch and merge their totals into the stored ones."""
     linked = linking.link_masters(batch_payments(spark, store_dir, batch_id), doctors, facilities)
-    linked.write.mode("overwrite").parquet(os.path.join(linked_dir, f"batch={batch_id}"))
-    so_far = spark.read.schema(linked.schema).parquet(linked_dir).drop("batch")
-    overwrite_table(summary.payment_summary(so_far), os.path.join(store_dir, "summary"))
+    _stored_totals(spark, store_dir).merge(materialize(summary.partial_totals(linked)), batch_id, summary.merged_totals)
 
 
 def start_upload_summary(
@@ -49,6 +51,6 @@ def start_upload_summary(
     )
 
 
-def current_summary(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    """The summary after the last complete batch, or None before the first."""
-    return stored_table(spark, os.path.join(store_dir, "summary"))
+def current_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The summary of all workbooks up to the last complete batch, from the stored totals."""
+    return summary.summary_of_totals(_stored_totals(spark, store_dir).read())
