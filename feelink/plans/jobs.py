@@ -316,6 +316,15 @@ def grouped_workbook_sink(spark: SparkSession, data_dir: str, run_time: dt.datet
     return overwrite_table(manifest, folder + "_manifest")
 
 
+def export_into_template(
+    spark: SparkSession, data_dir: str, template: bytes, run_time: dt.datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Write the recipient workbooks into copies of a template and return their rows, read back from the files."""
+    folder = run_folder(spark, run_time)
+    manifest = export.grouped_workbook_sink(*reports_for(spark, data_dir), folder, template=template)
+    return export.exported_rows(spark, overwrite_table(manifest, folder + "_manifest"), folder, template)
+
+
 def summary_route_flags(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     positions, staff = snapshots(spark, data_dir)
     month = routing.chosen_month(positions, staff, as_of)
