@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from feelink.functions.text import concat_code, name_key
 from feelink.operators import cleaning
 from feelink.operators.ordering import asc_last, top_k_per_group
-from feelink.operators.substring import candidate_counts, candidate_pairs
+from feelink.operators.substring import candidate_pairs
 from feelink.schemas import LINKED_COLUMNS, PAYMENT_FIELDS
 from feelink.session import materialize
 
@@ -93,24 +93,25 @@ def doctor_name_stats(doctors: DataFrame) -> DataFrame:
     )
 
 
-def facility_term_stats(terms: DataFrame, facilities: DataFrame, literal: bool = False) -> DataFrame:
+def facility_pairs(with_rows: DataFrame, facilities: DataFrame, literal: bool = False) -> DataFrame:
+    """Every non-NULL name searched for in the facility pass with each active facility that it matches.
+
+    ``with_rows`` is the result of ``facility_pass_input``.
+    """
+    terms = with_rows.filter("site_in_pass").select(F.col("site_name").alias("term")).distinct()
+    return candidate_pairs(terms, active_facilities(facilities), literal)
+
+
+def facility_term_stats(pairs: DataFrame, facilities: DataFrame) -> DataFrame:
     """Per search term (NULL included): candidate count and the smallest candidate.
 
     The NULL term matches every named active facility, so its figures come
     from one aggregate over the master instead of a pairing.
     """
-    active = active_facilities(facilities)
-    picks = active.select("account_id", _facility_struct().alias("site_pick"))
-    per_term = (
-        candidate_counts(terms, active, literal)
-        .join(picks, "account_id")
-        .select("term", F.col("candidates").alias("site_cands"), "site_pick")
-    )
-    everything = active.filter(F.col("name").isNotNull()).agg(
-        F.count(F.lit(1)).alias("site_cands"), F.min(_facility_struct()).alias("site_pick")
-    )
+    figures = [F.count(F.lit(1)).alias("site_cands"), F.min(_facility_struct()).alias("site_pick")]
+    everything = active_facilities(facilities).filter(F.col("name").isNotNull()).agg(*figures)
     # The NULL term's row is always present; joins to it are NULL-safe.
-    return per_term.unionByName(everything.withColumn("term", F.lit(None).cast("string")))
+    return pairs.groupBy("term").agg(*figures).unionByName(everything.withColumn("term", F.lit(None).cast("string")))
 
 
 def doctor_plan(payments: DataFrame, doctors: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -179,10 +180,14 @@ def facility_pass_input(
     )
 
 
-def facility_pass(with_rows: DataFrame, facilities: DataFrame, literal: bool = False) -> DataFrame:
-    """Adds the outcome of the facility name search to the result of ``facility_pass_input``."""
-    terms = with_rows.filter("site_in_pass").select(F.col("site_name").alias("term")).distinct()
-    stats = facility_term_stats(terms, facilities, literal)
+def facility_pass(
+    with_rows: DataFrame, facilities: DataFrame, literal: bool = False, pairs: DataFrame | None = None
+) -> DataFrame:
+    """Adds the outcome of the facility name search to the result of ``facility_pass_input``.
+
+    ``pairs`` are the stored ``facility_pairs``, for callers that list candidates too.
+    """
+    stats = facility_term_stats(facility_pairs(with_rows, facilities, literal) if pairs is None else pairs, facilities)
     return (
         with_rows.join(stats, with_rows["site_name"].eqNullSafe(stats["term"]) & with_rows["site_in_pass"], "left")
         .drop("term")
@@ -339,19 +344,16 @@ def doctor_name_candidates(plan: DataFrame, doctors: DataFrame) -> DataFrame:
     )
 
 
-def facility_substring_candidates(plan: DataFrame, facilities: DataFrame, literal: bool = False) -> DataFrame:
+def facility_substring_candidates(with_rows: DataFrame, facilities: DataFrame, literal: bool = False) -> DataFrame:
     """Every distinct non-NULL search term paired with each facility it matches."""
-    terms = plan.filter("site_in_pass").select(F.col("site_name").alias("term")).filter(F.col("term").isNotNull()).distinct()
-    return candidate_pairs(terms, active_facilities(facilities), literal).select(
-        "term", "account_id", "site_code", "name"
-    )
+    return facility_pairs(with_rows, facilities, literal).select("term", "account_id", "site_code", "name")
 
 
-def substring_candidate_counts(plan: DataFrame, facilities: DataFrame, literal: bool = False) -> DataFrame:
+def substring_candidate_counts(with_rows: DataFrame, facilities: DataFrame, literal: bool = False) -> DataFrame:
     """Per search term: candidates, payments searching it, the sole candidate."""
-    in_pass = plan.filter("site_in_pass").select(F.col("site_name").alias("term"), *KEY)
+    in_pass = with_rows.filter("site_in_pass").select(F.col("site_name").alias("term"), *KEY)
     payments = in_pass.groupBy("term").agg(F.count(F.lit(1)).alias("payments"))
-    stats = facility_term_stats(in_pass.select("term").distinct(), facilities, literal)
+    stats = facility_term_stats(facility_pairs(with_rows, facilities, literal), facilities)
     return payments.join(stats, payments["term"].eqNullSafe(stats["term"]), "left").select(
         payments["term"],
         F.coalesce(F.col("site_cands"), F.lit(0)).cast("bigint").alias("candidates"),
@@ -406,18 +408,21 @@ def _listing(df: DataFrame, term: Column, listed: bool) -> DataFrame:
 
 
 def match_diagnostics_facility(
-    plan: DataFrame, facilities: DataFrame, literal: bool = False, max_listed: int = MAX_LISTED
+    with_rows: DataFrame, facilities: DataFrame, literal: bool = False, max_listed: int = MAX_LISTED
 ) -> DataFrame:
     """Unresolved facility-pass payments with their first candidates by code.
 
     Lists are ordered by site code with NULL last, then account id, and hold
-    at most ``max_listed`` entries; ``candidate_count`` counts them all.
+    at most ``max_listed`` entries; ``candidate_count`` counts them all.  One
+    search of the names gives verdicts, counts and lists.
     """
-    unresolved = plan.filter(F.col("site_status").isin("not_found", "ambiguous"))
+    searched = materialize(facility_pairs(with_rows, facilities, literal))
+    plan = facility_pass(with_rows, facilities, pairs=searched)
+    unresolved = materialize(plan.filter(F.col("site_status").isin("not_found", "ambiguous")))
     active = active_facilities(facilities)
     order = [F.col("site_code").asc_nulls_last(), F.col("account_id").asc()]
     terms = unresolved.select(F.col("site_name").alias("term")).filter(F.col("term").isNotNull()).distinct()
-    pairs = candidate_pairs(terms, active, literal).select("term", "account_id", "site_code", "name")
+    pairs = searched.join(terms, "term", "left_semi").select("term", "account_id", "site_code", "name")
     first = top_k_per_group(pairs, ["term"], order, max_listed, salt_on=["account_id"])
     # The NULL term matches every named facility: its list is a distributed
     # top-k of the whole master.

@@ -5,10 +5,11 @@ official name matches ``'%' + term + '%'`` (``%`` and ``_`` inside the term are
 wildcards, a backslash is literal, case counts), or, with ``literal=True``,
 when the name simply contains the term.
 
-A term without wildcards is contained in a name exactly when it equals one of
-the name's substrings.  So names are cut into their substrings of the lengths
-that occur among the terms, and an equality join does the search: its work
-grows with the names, not with terms x names.
+A term without wildcards is looked up by its anchor: its first 1, 2, 4, 8 or 16
+characters, whichever are the most it has.  Names are cut into their pieces of
+these five lengths, an equality join brings terms and names with the same piece
+together, and only those pairs are compared.  A name thus gives at most five
+pieces per character, held as hashes, whatever terms are searched for.
 
 A term with wildcards is joined on its *rarest* gram (a bigram, a character,
 or the empty string, which every name holds) to the names with that gram, and
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from feelink.functions.text import like_pattern
 
 WILDCARDS = "[%_]"
+ANCHOR_LENGTHS = (1, 2, 4, 8, 16)
 
 
 def name_matches(name: Column, term: Column, literal: bool = False) -> Column:
@@ -39,18 +41,27 @@ def _split_terms(terms: DataFrame, literal: bool) -> tuple[DataFrame, DataFrame]
     return known.filter(~wild), known.filter(wild)
 
 
-def _name_substrings(named: DataFrame, plain: DataFrame) -> DataFrame:
-    """``(term, account_id)`` for each distinct substring of a name that is as long as some term."""
-    # At most as many values as a cell has characters.
-    lengths = plain.agg(F.collect_set(F.length("term"))).first()[0]
-    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.length("name"))
-    substrings = F.transform(
-        fitting,
-        lambda n: F.transform(
-            F.sequence(F.lit(1), F.length("name") - n + 1), lambda at: F.substring(F.col("name"), at, n)
-        ),
-    )
-    return named.select(F.explode(F.array_distinct(F.flatten(substrings))).alias("term"), "account_id")
+def _anchor(term: Column) -> Column:
+    """Hash of the term's first characters, as many as the greatest anchor length that it has."""
+    length = F.lit(0)
+    for known in ANCHOR_LENGTHS:
+        length = F.when(F.length(term) >= known, known).otherwise(length)
+    return F.xxhash64(F.substring(term, F.lit(1), length))
+
+
+def _plain_pairs(plain: DataFrame, named: DataFrame) -> DataFrame:
+    """The terms without wildcards, each with every facility whose name holds it, and all columns of both."""
+    name = F.col("name")
+
+    def pieces(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(name) - length + 1)
+        hashes = F.transform(starts, lambda at: F.xxhash64(F.substring(name, at, F.lit(length))))
+        return F.when(F.length(name) >= length, hashes).otherwise(F.array().cast("array<bigint>"))
+
+    hashes = F.array_distinct(F.concat(F.array(F.xxhash64(F.lit(""))), *map(pieces, ANCHOR_LENGTHS)))
+    posting = named.select("account_id", F.explode(hashes).alias("anchor"))
+    near = posting.join(plain.select("term", _anchor(F.col("term")).alias("anchor")), "anchor").select("term", "account_id")
+    return near.join(named, "account_id").filter(F.contains("name", "term"))
 
 
 def _grams(text: Column) -> Column:
@@ -86,22 +97,5 @@ def candidate_pairs(terms: DataFrame, facilities: DataFrame, literal: bool = Fal
     """
     named = facilities.filter(F.col("name").isNotNull())
     plain, wild = _split_terms(terms, literal)
-    pairs = _name_substrings(named, plain).join(plain, "term")
-    if not literal:
-        pairs = pairs.unionByName(_wildcard_pairs(wild, named))
-    return pairs.join(named, "account_id")
-
-
-def candidate_counts(terms: DataFrame, facilities: DataFrame, literal: bool = False) -> DataFrame:
-    """Per term with candidates: how many (``candidates``) and the smallest ``account_id``.
-
-    Counts are taken per substring before terms are looked up, so a word that
-    a third of all names hold is summed up where the names are read.
-    """
-    named = facilities.filter(F.col("name").isNotNull())
-    plain, wild = _split_terms(terms, literal)
-    figures = [F.count(F.lit(1)).alias("candidates"), F.min("account_id").alias("account_id")]
-    counts = _name_substrings(named, plain).groupBy("term").agg(*figures).join(plain, "term")
-    if literal:
-        return counts
-    return counts.unionByName(_wildcard_pairs(wild, named).groupBy("term").agg(*figures))
+    pairs = _plain_pairs(plain, named)
+    return pairs if literal else pairs.unionByName(_wildcard_pairs(wild, named).join(named, "account_id"))

@@ -155,16 +155,24 @@ def correct_links(spark: SparkSession, data_dir: str, decisions: DataFrame) -> D
 def master_refresh_relink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments whose facility changes once the facility master has taken in its change feed.
 
-    The refreshed master and the payments linked to it are stored.
+    The refreshed master and the payments linked to it are stored.  Only payments that a changed facility can concern are
+    linked again.
     """
     doctors, facilities = masters(spark, data_dir)
     refreshed = overwrite_table(
         refreshed_master(facilities, _t(spark, data_dir, "facility_updates")), _stable_dir(spark, data_dir, "facilities_refreshed")
     )
-    paid = materialize(payments(spark, data_dir))
-    before = linking.link_masters(paid, doctors, facilities)
-    after = overwrite_table(linking.link_masters(paid, doctors, refreshed), _stable_dir(spark, data_dir, "linked_refreshed"))
-    return corrections.changed_facility_codes(before, after)
+    marked = materialize(corrections.affected_by_master(materialize(plan(spark, data_dir)), facilities, refreshed))
+    affected = marked.filter("affected")
+    relinked = materialize(linking.link_masters(affected, doctors, refreshed))
+    unaffected = linking.linked_rows(marked.filter("NOT affected"), doctors, facilities)
+    overwrite_table(unaffected.unionByName(relinked), _stable_dir(spark, data_dir, "linked_refreshed"))
+    return corrections.changed_facility_codes(linking.linked_rows(affected, doctors, facilities), relinked)
+
+
+def facility_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments with what the facility name pass needs to know about them, before any search."""
+    return linking.facility_pass_input(payments(spark, data_dir), *masters(spark, data_dir))
 
 
 def doctor_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,11 +192,11 @@ def doctor_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_substring_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linking.facility_substring_candidates(plan(spark, data_dir), _t(spark, data_dir, "facilities"))
+    return linking.facility_substring_candidates(facility_search(spark, data_dir), _t(spark, data_dir, "facilities"))
 
 
 def substring_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linking.substring_candidate_counts(plan(spark, data_dir), _t(spark, data_dir, "facilities"))
+    return linking.substring_candidate_counts(facility_search(spark, data_dir), _t(spark, data_dir, "facilities"))
 
 
 def match_diagnostics_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +204,7 @@ def match_diagnostics_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_diagnostics_facility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linking.match_diagnostics_facility(plan(spark, data_dir), _t(spark, data_dir, "facilities"))
+    return linking.match_diagnostics_facility(facility_search(spark, data_dir), _t(spark, data_dir, "facilities"))
 
 
 def match_diagnostics_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,8 +212,7 @@ def match_diagnostics_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All candidates of the names in the result are stored as a table, see ``stored_literal_candidates``.
     """
-    doctors, facilities = masters(spark, data_dir)
-    searched = linking.facility_pass_input(payments(spark, data_dir), doctors, facilities)
+    searched, facilities = facility_search(spark, data_dir), _t(spark, data_dir, "facilities")
     unresolved = materialize(linking.match_diagnostics_literal(searched, facilities))
     overwrite_table(
         linking.literal_candidates(unresolved, facilities), _stable_dir(spark, data_dir, "literal_candidates")

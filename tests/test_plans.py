@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feelink.operators import cleaning, linking, routing, summary
-from feelink.operators.substring import candidate_counts, candidate_pairs
+from feelink.operators.substring import candidate_pairs
 from feelink.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -47,8 +47,7 @@ def test_substring_search_needs_no_nested_loop(spark):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for found in (candidate_pairs(terms, names), candidate_counts(terms, names)):
-            text = _plan_text(found)
-            assert "CartesianProduct" not in text and "NestedLoop" not in text
+        text = _plan_text(candidate_pairs(terms, names))
+        assert "CartesianProduct" not in text and "NestedLoop" not in text
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -6,9 +6,9 @@ import pytest
 
 from feelink.operators import linking
 from feelink.plans import jobs
-from feelink.sources.tables import read_table
+from feelink.sources.tables import read_table, stored_table
 from feelink.streaming.facility_master import refreshed_master
-from tests.duck import duck
+from tests.duck import duck, spark_rows
 
 
 def _codes(con) -> dict:
@@ -29,6 +29,9 @@ def test_changed_facilities_equal_two_linkings(spark, data_root, tmp_path, folde
     found = jobs.master_refresh_relink(spark, data_dir).collect()
     assert {(r.source_file, r.row_id, r.amount): (r.codes_before, r.codes_after) for r in found} == expected
     assert len(found) == len(expected) > 0
+    relinked = stored_table(spark, jobs._stable_dir(spark, data_dir, "linked_refreshed"))
+    doctors = read_table(spark, data_dir, "doctors")
+    assert spark_rows(relinked) == spark_rows(linking.link_masters(jobs.payments(spark, data_dir), doctors, master))
     for row in found:
         kind = "gained" if not row.codes_before else "lost" if not row.codes_after else "changed"
         assert row.outcome == kind

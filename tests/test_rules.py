@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feelink.functions import text
 from feelink.operators import changes, linking, ordering, routing
-from feelink.operators.substring import candidate_counts, candidate_pairs, name_matches
+from feelink.operators.substring import candidate_pairs, name_matches
 
 ALPHABET = "ab%_\\ 病院"
 
@@ -39,10 +39,17 @@ def test_substring_search_equals_nested_loop(spark, terms, names, literal):
 
     brute = {(a, i) for a in terms for i, n in enumerate(names) if matches(a, n)}
     assert sorted(searched) == sorted(nested) == sorted(brute)
-    counted = {r.term: (r.candidates, r.account_id) for r in candidate_counts(t, f, literal).collect()}
-    assert counted == {
-        term: (len(ids), min(ids)) for term in terms if (ids := [i for found, i in brute if found == term])
-    }
+
+
+def test_long_names_are_searched_for_terms_of_many_lengths(spark):
+    name = "".join(chr(0x4E00 + at * at % 9973) for at in range(10_000))
+    terms = [name[at * 7 : at * 7 + at] for at in range(1, 101)] + [name[:50] + "x", "x"]
+    found = candidate_pairs(
+        spark.createDataFrame([(term,) for term in set(terms)], "term STRING"),
+        spark.createDataFrame([(1, name), (2, name[:20]), (3, "")], "account_id BIGINT, name STRING"),
+    )
+    expected = {(term, at) for term in terms for at, held in ((1, name), (2, name[:20])) if term in held}
+    assert {(row.term, row.account_id) for row in found.collect()} == expected
 
 
 def test_render_template_rules(spark):
