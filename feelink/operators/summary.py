@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from feelink.functions.text import whole_total
 from feelink.operators import cleaning, linking
-from feelink.operators.ordering import asc_last, ordered_positions
+from feelink.operators.paging import rows_between
 from feelink.schemas import SUMMARY_COLUMNS
 from feelink.session import materialize
 
@@ -111,17 +111,14 @@ def paginate(summary: DataFrame, page: int = 3, items_per_page: int = 50) -> Dat
     """One 1-based page of the summary in report order, with page totals."""
     if page < 1 or items_per_page < 1:
         raise ValueError("page and items_per_page start at 1")
-    positioned = ordered_positions(summary, asc_last(*SUMMARY_ORDER))
-    first, last = (page - 1) * items_per_page + 1, page * items_per_page
-    window = positioned.filter(F.col("pos").between(first, last))
     # The item count is one number; it is taken to the driver and inlined.
     total_items = summary.count()
-    total_pages = -(-total_items // items_per_page)
-    return window.select(
+    rows = rows_between(summary, SUMMARY_ORDER, (page - 1) * items_per_page + 1, page * items_per_page, total_items)
+    return rows.select(
         "pos",
         *SUMMARY_COLUMNS,
         F.lit(total_items).cast("bigint").alias("total_items"),
-        F.lit(total_pages).cast("bigint").alias("total_pages"),
+        F.lit(-(-total_items // items_per_page)).cast("bigint").alias("total_pages"),
     )
 
 

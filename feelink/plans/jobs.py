@@ -11,12 +11,15 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feelink.operators import changes, cleaning, corrections, export, linking, messages, reports, reruns, routing, summary
+from feelink.operators.paging import table_page
 from feelink.operators.table_changes import AFFECTED, TableChange, apply_changes, remaining
+from feelink.operators.table_changes import save_rows as save_to_table
 from feelink.schemas import ddl
 from feelink.session import materialize, new_run_dir, shared_dir
 from feelink.sources import workbooks
@@ -479,6 +482,36 @@ def change_tables(spark: SparkSession, data_dir: str, tables: list[str], listed:
     return report
 
 
+def save_lists(
+    spark: SparkSession, data_dir: str, lists: list[tuple[str, DataFrame, str, list[str], list[Column]]]
+) -> DataFrame:
+    """Save lists of rows to input tables and report the outcome of every row.
+
+    Each list names its table, rows, key, columns and order.  The saved tables are stored, beside the number of rows with each
+    outcome.
+    """
+    reports = []
+    for number, (table, rows, key, columns, order) in enumerate(lists, 1):
+        saved, report = save_to_table(_t(spark, data_dir, table), rows, key, columns, order)
+        overwrite_table(saved, _stable_dir(spark, data_dir, f"saved_{table}"))
+        outcomes = [F.count_if(F.col("outcome") == kind).alias(f"rows_{kind}") for kind in ("inserted", "updated", "ignored")]
+        _store_counts(spark, data_dir, f"saved_{table}", report.agg(*outcomes))
+        reports.append(report.select(F.lit(number).alias("list_no"), "seq", "outcome", "key_value"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def browse_tables(
+    spark: SparkSession, data_dir: str, requests: list[tuple[str, list[str], int | None, list[str]]], items_per_page: int = 50
+) -> DataFrame:
+    """The requested pages of input tables; each request names its table, order, page (None: the last) and row key."""
+    pages = [
+        table_page(_t(spark, data_dir, table), by, page, items_per_page, keys).withColumn("request", F.lit(number))
+        for number, (table, by, page, keys) in enumerate(requests, 1)
+    ]
+    joined = reduce(DataFrame.unionByName, pages)
+    return joined.select("request", *(name for name in joined.columns if name != "request"))
+
+
 def stored_change(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
     """A table as the last list of changes left it."""
     return stored_table(spark, _stable_dir(spark, data_dir, f"changed_{table}"))

@@ -18,6 +18,10 @@ TABLES = [
     "facility_updates",
     "workbooks",
     "message_templates",
+    "customer",
+    "supplier",
+    "orders",
+    "lineitem",
 ]
 
 
