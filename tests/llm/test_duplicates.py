@@ -117,8 +117,13 @@ def test_passages_go_from_all_but_the_first_document(spark):
 
 
 def test_passages_of_short_lines_go_whole_whatever_stands_around_them(spark):
-    # Invented lines: passages of 1 to 12 lines, each in three documents between lines of their own.
-    passages = [[f"Passage {size} says this in line {at}." for at in range(size)] for size in range(2, 13)]
+    # Invented lines: passages of 1 to 25 lines and just over 50 words, each in three documents between lines of their own.
+    passages = []
+    for size in range(2, 26):
+        words = [f"p{size}w{at}" for at in range(51)]
+        cuts = [51 * at // size for at in range(size + 1)]
+        passages.append([" ".join(words[start:end]) for start, end in zip(cuts, cuts[1:])])
+    passages += [[" ".join(["word"] * 40 + [f"u{at}"]) for at in range(2)], ["x", " ".join(f"long{at}" for at in range(49)), "y"]]
     passages.append([" ".join("ab"[at % 2] for at in range(51))])  # 51 words in 101 characters
     rows, own = [], {}
     for number, passage in enumerate(passages):
@@ -136,7 +141,7 @@ def test_passages_of_short_lines_go_whole_whatever_stands_around_them(spark):
 
 
 def test_passages_shared_by_rows_without_an_id_or_with_the_same_one(spark):
-    passage = "Both of these lines\nstand in every row."
+    passage = "Both of these lines " * 10 + "\n" + "stand in every row. " * 10
     for doc_id in (None, 5):
         rows = [(doc_id, f"{passage}\nRow {number} adds this.") for number in range(6)]
         found = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -144,6 +149,32 @@ def test_passages_shared_by_rows_without_an_id_or_with_the_same_one(spark):
         assert sorted(row.text.split("\n")[-1] for row in found) == [f"Row {number} adds this." for number in range(6)]
 
 
+def test_short_repeats_and_ordinary_lines_stay(spark):
+    # Made-up code, dialogue and lists.
+    texts = {
+        1: "int add(int a, int b) {\n  if (a) {\n    return a + b;\n  }\n}",
+        2: "int sub(int a, int b) {\n  if (b) {\n    return a - b;\n  }\n}",
+        3: "- Are you there?\n- Yes.\n- No.\n- Yes.\n- No.",
+        4: "- Is it late?\n- Yes.\n- No.\n- Yes.\n- No.",
+        5: "b\nb\nb",
+        6: " ".join(["forty"] * 40) + "\nends here",
+        7: " ".join(["forty"] * 40) + "\nends there",
+    }
+    # Passages that stand next to such lines go without them.
+    passage = "\n".join(f"This is line {at} of a passage that two files share." for at in range(8))
+    texts |= {8: f"x = 1\n}}\n{passage}\n}}\ny = 1", 9: f"x = 2\n}}\n{passage}\n]\ny = 2"}
+    found = {row.doc_id: row.text for row in without_repeated_passages(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()}
+    assert found == texts | {9: "x = 2\n]\ny = 2"}
+
+
+def test_copies_within_a_text_leave_the_first_one(spark):
+    line = " ".join(f"word{at}" for at in range(30))
+    rows = [(1, "\n".join([line] * 5)), (2, f"{line}\nbetween\n{line}"), (3, "漢字" * 300), (4, "漢字" * 300)]
+    found = {row.doc_id: row for row in without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text == line and found[3].text == rows[2][1] and found[4].text == ""
+    assert found[2].text == rows[1][1]  # a single line of 30 words is no passage
+
+
 def test_contained_items_equal_brute_force(spark, odd_dir):
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
     items = spark.read.parquet(f"{odd_dir}/benchmark.parquet")
