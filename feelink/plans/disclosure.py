@@ -142,8 +142,9 @@ def _summarise_and_export(
     input_path: str,
     sheet: str,
     template: bytes | None,
+    store_dir: str,
 ) -> RunResult:
-    summ = overwrite_table(summary.payment_summary(linked), os.path.join(work_dir, "summary"))
+    summ = overwrite_table(summary.payment_summary(linked), os.path.join(store_dir, "summary"))
     run_dir = os.path.join(work_dir, "reports", run_time.strftime("%Y%m%d%H%M%S"))
     try:
         exported = route_and_export(summ, positions, staff, run_dir, as_of, sheet, template)
@@ -211,7 +212,7 @@ def disclosure_run(
         return RunResult(empty, None, failure, None, work_dir)
     return _summarise_and_export(
         spark, imported.linked, imported.plan, positions, staff, templates, work_dir, as_of, run_time, input_path,
-        report_sheet, template,
+        report_sheet, template, work_dir,
     )
 
 
@@ -233,13 +234,14 @@ def disclosure_restart(
     template: bytes | None = None,
 ) -> RunResult:
     """Stage 2 alone, from the linked table an earlier import stored in
-    ``store_dir``; sheets and masters are not read and the gate is skipped."""
+    ``store_dir``; sheets and masters are not read and the gate is skipped.  The
+    summary stored there is replaced; everything else goes to ``work_dir``."""
     linked = stored_table(spark, os.path.join(store_dir, "linked"))
     if linked is None:
         raise MissingStoredTable(f"no stored linked table in {store_dir}")
     plan = stored_table(spark, os.path.join(store_dir, "link_plan"))
     return _summarise_and_export(
-        spark, linked, plan, positions, staff, templates, work_dir, as_of, run_time, input_path, sheet, template
+        spark, linked, plan, positions, staff, templates, work_dir, as_of, run_time, input_path, sheet, template, store_dir
     )
 
 
@@ -278,10 +280,15 @@ def disclosure_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return disclosure_run_from_dir(spark, data_dir).manifest
 
 
+def import_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the import of a data folder keeps its tables, for later restarts."""
+    return jobs.stable_dir(spark, data_dir, "import")
+
+
 def import_and_link_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 1 over a data folder; returns the verdict row."""
+    """Stage 1 over a data folder; returns the verdict row.  Each run replaces the tables of the one before."""
     t = _inputs(spark, data_dir)
-    imported = import_and_link(spark, t["fee_rows"], t["doctors"], t["facilities"], new_run_dir(spark, "import"))
+    imported = import_and_link(spark, t["fee_rows"], t["doctors"], t["facilities"], import_dir(spark, data_dir))
     return imported.verdict_frame(spark)
 
 

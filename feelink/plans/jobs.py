@@ -34,19 +34,19 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _stable_dir(spark: SparkSession, data_dir: str, table: str) -> str:
+def stable_dir(spark: SparkSession, data_dir: str, table: str) -> str:
     """A fixed location per input folder, for tables that a rerun replaces."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "feelink", "tables", digest, table)
 
 
 def _store_counts(spark: SparkSession, data_dir: str, job: str, counts: DataFrame) -> None:
-    overwrite_table(counts, _stable_dir(spark, data_dir, f"{job}_counts"))
+    overwrite_table(counts, stable_dir(spark, data_dir, f"{job}_counts"))
 
 
 def stored_counts(spark: SparkSession, data_dir: str, job: str) -> DataFrame | None:
     """One row on what the last run of a job read, wrote or changed, or None before its first run."""
-    return stored_table(spark, _stable_dir(spark, data_dir, f"{job}_counts"))
+    return stored_table(spark, stable_dir(spark, data_dir, f"{job}_counts"))
 
 
 # ------------------------------------------------------------ cleaning
@@ -58,7 +58,7 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean payment rows, stored as the payments table and read back."""
-    stored = overwrite_table(payments(spark, data_dir), _stable_dir(spark, data_dir, "payments"))
+    stored = overwrite_table(payments(spark, data_dir), stable_dir(spark, data_dir, "payments"))
     _store_counts(spark, data_dir, "payments", stored.agg(F.count(F.lit(1)).alias("rows_written")))
     return stored
 
@@ -128,7 +128,7 @@ def store_links(
     """The linked table of a stored link plan, stored with its matches per pass and read back."""
     _store_counts(spark, data_dir, table, linking.link_counts(p))
     rows = linking.linked_rows(p, *masters(spark, data_dir), keep_site_match)
-    return overwrite_table(rows, _stable_dir(spark, data_dir, table))
+    return overwrite_table(rows, stable_dir(spark, data_dir, table))
 
 
 def link_masters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,14 +145,14 @@ def correct_links(spark: SparkSession, data_dir: str, decisions: DataFrame) -> D
 
     The corrected linked table and its summary are stored, beside the number of linked rows that changed.
     """
-    stored = stored_table(spark, _stable_dir(spark, data_dir, "linked"))
+    stored = stored_table(spark, stable_dir(spark, data_dir, "linked"))
     if stored is None:
         raise FileNotFoundError("no linked table is stored; run link_masters first")
     marked = corrections.correct_facilities(stored, decisions, _t(spark, data_dir, "facilities"))
-    marked = overwrite_table(marked, _stable_dir(spark, data_dir, "linked_corrected"))
+    marked = overwrite_table(marked, stable_dir(spark, data_dir, "linked_corrected"))
     _store_counts(spark, data_dir, "linked_corrected", marked.agg(F.count_if(AFFECTED).alias("rows_updated")))
     rows = summary.payment_summary(marked.drop(AFFECTED))
-    return overwrite_table(rows, _stable_dir(spark, data_dir, "payment_summary_corrected"))
+    return overwrite_table(rows, stable_dir(spark, data_dir, "payment_summary_corrected"))
 
 
 def master_refresh_relink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,13 +163,13 @@ def master_refresh_relink(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     doctors, facilities = masters(spark, data_dir)
     refreshed = overwrite_table(
-        refreshed_master(facilities, _t(spark, data_dir, "facility_updates")), _stable_dir(spark, data_dir, "facilities_refreshed")
+        refreshed_master(facilities, _t(spark, data_dir, "facility_updates")), stable_dir(spark, data_dir, "facilities_refreshed")
     )
     marked = materialize(corrections.affected_by_master(materialize(plan(spark, data_dir)), facilities, refreshed))
     affected = marked.filter("affected")
     relinked = materialize(linking.link_masters(affected, doctors, refreshed))
     unaffected = linking.linked_rows(marked.filter("NOT affected"), doctors, facilities)
-    overwrite_table(unaffected.unionByName(relinked), _stable_dir(spark, data_dir, "linked_refreshed"))
+    overwrite_table(unaffected.unionByName(relinked), stable_dir(spark, data_dir, "linked_refreshed"))
     return corrections.changed_facility_codes(linking.linked_rows(affected, doctors, facilities), relinked)
 
 
@@ -218,13 +218,13 @@ def match_diagnostics_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     searched, facilities = facility_search(spark, data_dir), _t(spark, data_dir, "facilities")
     unresolved = materialize(linking.match_diagnostics_literal(searched, facilities))
     overwrite_table(
-        linking.literal_candidates(unresolved, facilities), _stable_dir(spark, data_dir, "literal_candidates")
+        linking.literal_candidates(unresolved, facilities), stable_dir(spark, data_dir, "literal_candidates")
     )
     return unresolved
 
 
 def stored_literal_candidates(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    return stored_table(spark, _stable_dir(spark, data_dir, "literal_candidates"))
+    return stored_table(spark, stable_dir(spark, data_dir, "literal_candidates"))
 
 
 def quality_gate(spark: SparkSession, data_dir: str, ignore_warn: bool = True) -> DataFrame:
@@ -243,7 +243,7 @@ def plan_reruns(spark: SparkSession, data_dir: str, requests: DataFrame) -> Data
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary, stored and read back."""
     rows = summary.payment_summary(linked(spark, data_dir))
-    return overwrite_table(rows, _stable_dir(spark, data_dir, "payment_summary"))
+    return overwrite_table(rows, stable_dir(spark, data_dir, "payment_summary"))
 
 
 def payment_summary_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,15 +276,19 @@ def route_report(spark: SparkSession, data_dir: str, route: str, as_of: str = DE
     return routing.route_report(payment_summary(spark, data_dir), positions, staff, month, route)
 
 
-def reports_for(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Both routes' reports from one stored summary."""
+def reports_of(
+    spark: SparkSession, data_dir: str, summ: DataFrame, as_of: str = DEFAULT_AS_OF
+) -> tuple[DataFrame, DataFrame]:
+    """Both routes' reports of a stored summary."""
     positions, staff = snapshots(spark, data_dir)
     month = routing.chosen_month(positions, staff, as_of)
-    summ = payment_summary(spark, data_dir)
-    return (
-        routing.route_report(summ, positions, staff, month, "district"),
-        routing.route_report(summ, positions, staff, month, "rep"),
-    )
+    district, rep = (routing.route_report(summ, positions, staff, month, route) for route in ("district", "rep"))
+    return district, rep
+
+
+def reports_for(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Both routes' reports from one stored summary."""
+    return reports_of(spark, data_dir, payment_summary(spark, data_dir), as_of)
 
 
 def district_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,6 +339,15 @@ def export_into_template(
     return export.exported_rows(spark, overwrite_table(manifest, folder + "_manifest"), folder, template)
 
 
+def reissue_reports(spark: SparkSession, data_dir: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """List the reports that differ between two stored summaries, and write the workbooks of new and changed ones again."""
+    old, new = (materialize(export.export_rows(*reports_of(spark, data_dir, summ))) for summ in (before, after))
+    changed = materialize(export.changed_reports(old, new))
+    folder = run_folder(spark, DEFAULT_RUN_TIME)
+    overwrite_table(export.reissue_reports(changed, new, folder), folder + "_manifest")
+    return changed
+
+
 def summary_route_flags(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     positions, staff = snapshots(spark, data_dir)
     month = routing.chosen_month(positions, staff, as_of)
@@ -478,7 +491,7 @@ def change_tables(spark: SparkSession, data_dir: str, tables: list[str], listed:
     """Apply a list of changes to input tables, store every changed table, and report the rows each change affected."""
     changed, report = apply_changes({name: _t(spark, data_dir, name) for name in tables}, listed)
     for name, after in changed.items():
-        overwrite_table(after, _stable_dir(spark, data_dir, f"changed_{name}"))
+        overwrite_table(after, stable_dir(spark, data_dir, f"changed_{name}"))
     return report
 
 
@@ -493,7 +506,7 @@ def save_lists(
     reports = []
     for number, (table, rows, key, columns, order) in enumerate(lists, 1):
         saved, report = save_to_table(_t(spark, data_dir, table), rows, key, columns, order)
-        overwrite_table(saved, _stable_dir(spark, data_dir, f"saved_{table}"))
+        overwrite_table(saved, stable_dir(spark, data_dir, f"saved_{table}"))
         outcomes = [F.count_if(F.col("outcome") == kind).alias(f"rows_{kind}") for kind in ("inserted", "updated", "ignored")]
         _store_counts(spark, data_dir, f"saved_{table}", report.agg(*outcomes))
         reports.append(report.select(F.lit(number).alias("list_no"), "seq", "outcome", "key_value"))
@@ -514,7 +527,7 @@ def browse_tables(
 
 def stored_change(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
     """A table as the last list of changes left it."""
-    return stored_table(spark, _stable_dir(spark, data_dir, f"changed_{table}"))
+    return stored_table(spark, stable_dir(spark, data_dir, f"changed_{table}"))
 
 
 # Declared schema that facility change rows are conformed to: the master's

@@ -29,7 +29,7 @@ def test_changed_facilities_equal_two_linkings(spark, data_root, tmp_path, folde
     found = jobs.master_refresh_relink(spark, data_dir).collect()
     assert {(r.source_file, r.row_id, r.amount): (r.codes_before, r.codes_after) for r in found} == expected
     assert len(found) == len(expected) > 0
-    relinked = stored_table(spark, jobs._stable_dir(spark, data_dir, "linked_refreshed"))
+    relinked = stored_table(spark, jobs.stable_dir(spark, data_dir, "linked_refreshed"))
     doctors = read_table(spark, data_dir, "doctors")
     assert spark_rows(relinked) == spark_rows(linking.link_masters(jobs.payments(spark, data_dir), doctors, master))
     for row in found:
