@@ -17,6 +17,31 @@ CONTEXT_CHARS = 40
 # Score from which a proposed span is reported.
 MIN_SCORE = 0.5
 
+# Characters of an international account number, by country.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_ACCOUNT = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items()
+)
+
 _UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -56,7 +81,7 @@ def _is_account(match: Column) -> Column:
         value = F.conv(sign, 36, 10).cast("int")
         return F.when(sign == "", rest).otherwise((rest * F.when(value > 9, 100).otherwise(10) + value) % 97)
 
-    return F.length(compact).between(15, 34) & (F.aggregate(moved, F.lit(0), add) == 1)
+    return F.aggregate(moved, F.lit(0), add) == 1
 
 
 # A match starts where a run of its characters starts, or where the last match ended within the run.
@@ -75,7 +100,7 @@ KINDS = [
 MORE_KINDS = [
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?:{_ACCOUNT})(?![A-Za-z0-9])",
         _is_account,
         0.8,
         r"iban|account|konto|compte|cuenta",

@@ -63,6 +63,24 @@ def test_personal_data_equals_plain_patterns(spark, odd_dir):
     assert len(found[4].iban) == 1 and len(found[5].local_phone) == 1 and not found[3].local_phone
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers, followed by words in capitals or by more digits.
+    texts = [
+        "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX",
+        "pay NO93 8601 1117 947 NOW or FR1420041010050500013M02606 TODAY",
+        "DE89 3704 0044 0532 0130 001",
+        "DE89 3704 0044 0532 0130 01 BIC",
+    ]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: [texts[row.doc_id][start:end] for start, end in row.iban] for row in personal_data(documents).collect()}
+    assert found == {
+        0: ["DE89 3704 0044 0532 0130 00"],
+        1: ["NO93 8601 1117 947", "FR1420041010050500013M02606"],
+        2: [],
+        3: [],
+    }
+
+
 def test_personal_data_report_lists_spans_by_kind(spark, small_dir):
     for row in personal_data_report(spark, small_dir).where("spans <> ''").collect():
         kinds = [span.split(":")[0] for span in row.spans.split(",")]
