@@ -1,12 +1,12 @@
 """Near-duplicate documents by SimHash fingerprints, searched exactly through vantage-point trees.
 
-Two fingerprints that differ in at most four bits agree fully on one of five stretches of bits: there they lie at equal
-distance from every vantage point, so the triangle bound leaves one shard per stretch to search.  Each distinct
-fingerprint is sent to its five shards; a tree inside each shard finds its near neighbours over all 64 bits.
+The upper levels of the trees cut the distinct fingerprints into shards by their distance to vantage points.  A fingerprint
+near a border is also compared in the shards across it, so that every pair within the distance meets in one of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,15 +17,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feelink.llm.components import smallest_in_component
-from feelink.llm.vantage import chained_groups
+from feelink.llm.vantage import VantageShards, shard_groups
 from feelink.session import materialize
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
+# Fingerprints at home in a shard, on average, and the most levels of splits.
+SHARD_POINTS = 256
+MOST_LEVELS = 21
+# Fingerprints that vantage points and median distances are taken from; any choice gives the same groups.
+SAMPLED_POINTS = 1024
 # A shard is cut into blocks so that none holds more than this share of all fingerprints, or this many in small tables.
 BLOCK_SHARE = 512
-LEAST_BLOCK = 512
+LEAST_BLOCK = 8192
 
 
 def text_fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -55,77 +60,73 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash(text)
 
 
-def _shards(fingerprint_col: Column, max_bits: int) -> Column:
-    """The shards of a fingerprint: each of ``max_bits + 1`` stretches of bits with its value."""
-    cuts = [round(64 * at / (max_bits + 1)) for at in range(max_bits + 2)]
-    return F.array(
-        *(
-            F.struct(
-                F.lit(number).alias("stretch"),
-                F.shiftrightunsigned(fingerprint_col, low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("value"),
-            )
-            for number, (low, high) in enumerate(zip(cuts, cuts[1:]))
-        )
-    )
+def _place(shards: VantageShards):
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = batch.column(0).to_numpy()
+            at, shard, home = shards.places(points.view(np.uint64))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (shard, points[at], home))), names=["shard", "fingerprint", "home"])
+
+    return place
 
 
 def _link_cells(max_bits: int):
-    def edges(points: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        near = np.concatenate(points)
-        for group in chained_groups(near.view(np.uint64), max_bits):
-            members = near[group]
+    def edges(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        points, home = map(np.concatenate, zip(*parts))
+        for group in shard_groups(points.view(np.uint64), home, max_bits):
+            members = points[group]
             yield members[1:], np.full(len(members) - 1, members[0])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, points = None, []
+        cell, parts = None, []
         for batch in batches:
-            cells = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns[:-1]], axis=1)
-            values = batch.column(batch.num_columns - 1).to_numpy()
-            cuts = [0, *(np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1).tolist(), len(values)]
+            *keys, points, home = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            cells = np.stack(keys, axis=1)
+            cuts = [0, *(np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1).tolist(), len(points)]
             found = []
             for start, end in zip(cuts, cuts[1:]):
                 if start == end:
                     continue
                 if (this := tuple(cells[start])) != cell:
-                    if sum(map(len, points)) > 1:
-                        found += edges(points)
-                    cell, points = this, []
-                points.append(values[start:end])
+                    if parts:
+                        found += edges(parts)
+                    cell, parts = this, []
+                parts.append((points[start:end], home[start:end]))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], names=["a", "b"])
-        if sum(map(len, points)) > 1 and (found := list(edges(points))):
+        if parts and (found := list(edges(parts))):
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], names=["a", "b"])
 
     return link
 
 
+def vantage_shards(distinct: DataFrame, max_bits: int, shard_points: int) -> VantageShards:
+    """Vantage points for the fingerprints of a table, with as many levels as its size needs."""
+    levels = min(MOST_LEVELS, max(0, math.ceil(math.log2(max(1, distinct.count()) / shard_points))))
+    sample = distinct.orderBy(F.xxhash64("fingerprint")).limit(SAMPLED_POINTS).collect()
+    return VantageShards(np.array([row.fingerprint for row in sample], dtype=np.int64).view(np.uint64), max_bits, levels)
+
+
 def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links between fingerprints that differ in at most ``max_bits`` bits, enough to connect all such pairs.
 
     ``distinct`` has one long column ``fingerprint`` without repeats.  A shard with many fingerprints is cut into
     blocks, and every pair of its blocks is searched in a cell of its own, so no task receives a whole hot shard.
     """
-    sharded = distinct.select("fingerprint", F.explode(_shards(F.col("fingerprint"), max_bits)).alias("shard"))
-    sharded = sharded.select("shard.stretch", "shard.value", "fingerprint")
-    sizes = sharded.groupBy("stretch", "value").count()  # one row per value of a stretch, 2^13 for each at most
-    total = distinct.count() * (max_bits + 1)
-    block = max(LEAST_BLOCK, total // BLOCK_SHARE)
-    blocks = sizes.where(F.col("count") > block).select("stretch", "value", F.ceil(F.col("count") / block).alias("blocks"))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
+    shards = vantage_shards(distinct, max_bits, SHARD_POINTS)
+    placed = distinct.mapInArrow(_place(shards), "shard long, fingerprint long, home boolean")
+    block = max(LEAST_BLOCK, distinct.count() // BLOCK_SHARE)
+    # Few shards are that large: a fingerprint lies in at most 22 shards of each tree.
+    blocks = placed.groupBy("shard").count().where(F.col("count") > block)
+    blocks = blocks.select("shard", F.ceil(F.col("count") / block).alias("blocks"))
     cells = (
-        sharded.join(F.broadcast(blocks), ["stretch", "value"], "left")
+        placed.join(F.broadcast(blocks), "shard", "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("own", own)
+        .withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select(
-            F.col("stretch").cast("long").alias("stretch"),
-            "value",
-            F.least("own", "other").alias("low"),
-            F.greatest("own", "other").alias("high"),
-            "fingerprint",
-        )
+        .select("shard", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "fingerprint", "home")
     )
-    keys = ["stretch", "value", "low", "high"]
+    keys = ["shard", "low", "high"]
     return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_link_cells(max_bits), "a long, b long")
 
 

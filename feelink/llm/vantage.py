@@ -1,4 +1,8 @@
-"""Vantage-point trees over 64-bit fingerprints under the Hamming distance."""
+"""Vantage-point trees over 64-bit fingerprints under the Hamming distance.
+
+``VantageShards`` cuts all fingerprints of a table into shards that tasks search on their own; ``VantageTree`` and
+``chained_groups`` work on the fingerprints of one task.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ import numpy as np
 # Points below which a branch is scanned instead of split.
 LEAF_POINTS = 512
 # Query-point pairs compared at once; bounds the memory of one comparison.
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 17
 
 
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -15,6 +19,47 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(left ^ right)
 
 
+class VantageShards:
+    """Upper levels of vantage-point trees, whose branches are shards with overlapping borders.
+
+    The bits are cut into parts, so many that fingerprints within the radius differ by at most one bit in some part.  Each
+    part has its own tree.  All nodes of a level share one vantage point and the median distance to it; nearer fingerprints
+    go to the first branch, the others to the second.  By the triangle inequality a neighbour's distance differs by at most
+    one, so a fingerprint visits a shard across a border only if it lies that close to it.
+    """
+
+    def __init__(self, sample: np.ndarray, radius: int, levels: int):
+        parts = radius // 2 + 1
+        cuts = [64 * at // parts for at in range(parts + 1)]
+        self.parts = []
+        for low, high in zip(cuts, cuts[1:]):
+            bits = np.uint64(1) << np.arange(low, high, dtype=np.uint64)
+            inside = sample & np.bitwise_or.reduce(bits)
+            vantages = [(vantage, int(np.median(distances(inside, vantage)))) for vantage in inside[:levels]]
+            self.parts.append((bits, vantages))
+
+    def places(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every shard that a point must be compared in: position of the point, shard, and whether it is its home there."""
+        found = []
+        for number, (bits, vantages) in enumerate(self.parts):
+            # A point and all points one bit away.
+            around = (points & np.bitwise_or.reduce(bits))[:, None] ^ np.append(np.uint64(0), bits)
+            shards = np.zeros(around.shape, dtype=np.int64)
+            for vantage, middle in vantages:
+                shards = 2 * shards + (distances(around, vantage) > middle)
+            home = shards[:, 0].copy()
+            # Of two points one bit apart, the one with an odd number of bits visits the other.
+            even = np.bitwise_count(around[:, 0]) % 2 == 0
+            shards[even] = home[even, None]
+            shards.sort(axis=1)
+            first = np.ones(shards.shape, dtype=bool)
+            first[:, 1:] = shards[:, 1:] != shards[:, :-1]
+            at = np.nonzero(first)[0]
+            visited = shards[first]
+            found.append((at, visited * len(self.parts) + number, visited == home[at]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
 class VantageTree:
     """Finds and removes the fingerprints within a radius of others.
 
@@ -94,3 +139,18 @@ def chained_groups(points: np.ndarray, radius: int) -> list[np.ndarray]:
         if len(members := np.concatenate(group)) > 1:
             groups.append(candidates[members])
     return groups
+
+
+def shard_groups(points: np.ndarray, home: np.ndarray, radius: int) -> list[np.ndarray]:
+    """Groups as ``chained_groups`` finds them, from the points of a shard near one that is at home there."""
+    near = np.zeros(len(points), dtype=bool)
+    homes = np.flatnonzero(home)
+    step = max(1, PAIRS_AT_ONCE // max(1, len(points)))
+    for at in range(0, len(homes), step):
+        some = homes[at : at + step]
+        close = distances(points[some, None], points) <= radius
+        close[np.arange(len(some)), some] = False
+        near |= close.any(axis=0)
+        near[some] |= close.any(axis=1)
+    candidates = np.flatnonzero(near)
+    return [candidates[group] for group in chained_groups(points[candidates], radius)]

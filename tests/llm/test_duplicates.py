@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from feelink.llm.components import smallest_in_component
 from feelink.llm.decontamination import contained_items, item_blocks, shingles, without_items
 from feelink.llm.line_dedup import line_chunks, without_repeated_passages
-from feelink.llm.simhash import fingerprinted_groups, near_duplicate_groups, one_of_each_group, text_fingerprint
+from feelink.llm.simhash import (
+    fingerprint,
+    fingerprinted_groups,
+    near_duplicate_groups,
+    one_of_each_group,
+    text_fingerprint,
+    vantage_shards,
+)
 from feelink.llm.vantage import chained_groups
 
 
@@ -51,7 +58,8 @@ def test_vantage_trees_find_all_groups():
 
 
 def test_fingerprint_groups_in_split_shards(spark, monkeypatch):
-    monkeypatch.setattr("feelink.llm.simhash.LEAST_BLOCK", 5)
+    monkeypatch.setattr("feelink.llm.simhash.LEAST_BLOCK", 50)
+    monkeypatch.setattr("feelink.llm.simhash.SHARD_POINTS", 100)
     points = _points(600, 3).view(np.int64).tolist()
     documents = spark.createDataFrame([(at, one) for at, one in enumerate(points)], "doc_id long, fingerprint long")
     groups = near_duplicate_groups(documents)
@@ -60,6 +68,32 @@ def test_fingerprint_groups_in_split_shards(spark, monkeypatch):
     assert found == {points[at]: low for at, low in expected.items()}
 
 
+def _together(points: np.ndarray, places: tuple, left: int, right: int) -> bool:
+    """Whether two points share a shard in which one of them is at home."""
+    at, shard, home = places
+    left_in, right_in = (dict(zip(shard[at == one].tolist(), home[at == one].tolist())) for one in (left, right))
+    return any(left_in[one] or right_in[one] for one in left_in.keys() & right_in.keys())
+
+
+def test_vantage_shards_prune_a_table_without_losing_neighbours(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    distinct = documents.select(fingerprint(F.col("text")).alias("fingerprint")).distinct()
+    points = np.array([row.fingerprint for row in distinct.collect()], dtype=np.int64).view(np.uint64)
+    distinct = spark.createDataFrame([(one,) for one in points.view(np.int64).tolist()], "fingerprint long")
+    places = at, shard, home = vantage_shards(distinct, max_bits=4, shard_points=100).places(points)
+    assert (np.bincount(at[home], minlength=len(points)) == 3).all()  # one home in each of three trees
+    near = [
+        (left, left + 1 + int(right))
+        for left in range(len(points))
+        for right in np.flatnonzero(np.bitwise_count(points[left] ^ points[left + 1 :]) <= 4)
+    ]
+    assert near and all(_together(points, places, *pair) for pair in near)
+    # Without borders that overlap, some neighbours would never meet; without splits, all pairs would be compared.
+    _, place, sizes = np.unique(shard, return_inverse=True, return_counts=True)
+    assert len(sizes) > 100
+    assert (np.bincount(place, home) * sizes).sum() < 0.7 * len(points) ** 2 / 2
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     roots = smallest_in_component(edges).collect()
