@@ -1,9 +1,10 @@
 """Main text of web pages from the density of text between tags.
 
 A streaming parser turns a page into lines, one per block element, and counts the tags in each.  Menus, adverts and other
-parts that name themselves are left out, unless they hold the article.  The text-to-tag ratio of the remaining lines is smoothed with a Gaussian and
-split at the threshold between its two clusters; the dense lines select the smallest region of the page that holds them all,
-and the text of that region is returned whole.
+parts that name themselves are left out, unless they hold the article.  The text-to-tag ratio of the remaining lines is
+smoothed with a Gaussian and split at the threshold between its two clusters.  The dense lines select the region: the
+smallest that holds them all, or the article and main elements if most of the dense text stands in those.  The text of the
+region is returned whole.
 """
 
 from __future__ import annotations
@@ -212,16 +213,19 @@ def main_text(html: str) -> str:
         return ""
     density = smoothed([len(line.text) / (1.0 + line.tags) for line in lines])
     threshold = cluster_threshold(density)
-    # The article or main elements that hold dense text, else the innermost region that holds all of it.
-    marked, common = set(), None
+    # The innermost region that holds all dense text, or the article or main elements in which most of that text stands.
+    marked, common, dense, in_marked = set(), None, 0, 0
     for line, value in zip(lines, density):
         if value >= threshold:
-            marked |= parser.regions.intersection(line.around)
+            inside = parser.regions.intersection(line.around)
+            marked |= inside
+            dense += len(line.text)
+            in_marked += len(line.text) if inside else 0
             common = set(line.around) if common is None else common.intersection(line.around)
+    if 2 * in_marked < dense:
+        marked = {max(common)} if common else set()
     if not marked:
-        if not common:
-            return "\n".join(line.text for line in lines)
-        marked = {max(common)}
+        return "\n".join(line.text for line in lines)
     return "\n".join(line.text for line in lines if not marked.isdisjoint(line.around))
 
 

@@ -151,6 +151,11 @@ def test_patterns_weigh_by_their_clause():
             + "two " * 30 + "</p></div></div>",
             "\n".join([("Title " * 20).strip(), ("one " * 90).strip(), ("two " * 30).strip()]),
         ),
+        (  # a story outside the article element, which only holds a teaser
+            "<div><article><p>" + "read more " * 9 + "</p></article></div><div><h1>Title</h1><p>" + "long story " * 90 + "</p><p>"
+            + "its end " * 50 + "</p></div>",
+            "\n".join(["Title", ("long story " * 90).strip(), ("its end " * 50).strip()]),
+        ),
         ("<div class='page has-sidebar'><article><p>story</p></article></div>", "story"),
         ("<div class='sidebar'><article><p>a longer story</p></article></div><p>other</p>", "a longer story"),
         ("<div class=social><article>one</article></div><div class=social><article>two</article></div>", "one\ntwo"),
