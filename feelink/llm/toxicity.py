@@ -46,9 +46,9 @@ PATTERNS = {
     "threat at someone": 0.9,
     "insult at someone": 0.9,
     "insult": 0.8,
-    "reported": 0.4,
-    "denied": 0.3,
-    "threat": 0.3,
+    "reported": 0.05,
+    "denied": 0.03,
+    "threat": 0.03,
 }
 PRIOR_TEXTS = 3  # how many texts the assumed shares weigh
 

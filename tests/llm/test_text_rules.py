@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feelink.llm.page_text import main_text, page_text
 from feelink.llm.personal_data import personal_data, personal_data_report
 from feelink.llm.quality import quality_verdicts
-from feelink.llm.toxicity import learn_grammar, toxicity_scores
+from feelink.llm.toxicity import grammar_from_labels, learn_grammar, toxicity_scores
 
 
 def _luhn(digits: str) -> bool:
@@ -135,6 +135,41 @@ def test_patterns_weigh_by_their_clause():
     assert grammar.patterns("not now, you idiot!") == {"insult at someone": 1}
 
 
+# Sentences made up for the test.
+AIMED = [
+    "you are an idiot",
+    "I will kill you",
+    "we are going to hurt them tonight",
+    "du bist ein Trottel",
+    "tu es un connard",
+    "eres un pendejo",
+    "They said it was fine, but you are a moron.",
+    "Not today, you worthless idiot!",
+]
+DENIED_OR_QUOTED = [
+    "he is not an idiot",
+    "you are not stupid at all",
+    "She said he called her an idiot.",
+    "my brother wrote that you are a moron",
+    "Du bist kein Trottel.",
+    "tu n'es pas un connard",
+    "I would never hurt you.",
+    "how to kill a process that hangs",
+]
+
+
+def test_clauses_decide_between_the_same_words(spark, data_root, monkeypatch):
+    documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    for grammar in (learn_grammar([]), grammar_from_labels(documents, labels).value):
+        assert all(grammar.score(text) >= 0.5 for text in AIMED)
+        assert all(grammar.score(text) < 0.5 for text in DENIED_OR_QUOTED)
+        with monkeypatch.context() as without:
+            for transducer in ("NEGATING", "QUOTING", "AIMING"):
+                without.setattr(f"feelink.llm.toxicity.{transducer}", {})
+            assert sum(grammar.score(text) >= 0.5 for text in DENIED_OR_QUOTED) >= 6
+            assert sum(grammar.score(text) < 0.5 for text in AIMED) == 2  # threats count only when aimed at someone
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
