@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feelink.operators import changes, cleaning, corrections, export, linking, messages, reports, reruns, routing, summary
+from feelink.operators import changes, cleaning, corrections, export, history, linking, messages, reports, reruns, routing, summary
 from feelink.operators.paging import table_page
 from feelink.operators.table_changes import AFFECTED, TableChange, apply_changes, remaining
 from feelink.operators.table_changes import save_rows as save_to_table
@@ -452,6 +452,11 @@ def facility_changes_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.facility_changes_latest(_t(spark, data_dir, "facility_updates"))
 
 
+def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every facility, with the time it counted."""
+    return history.facility_history(*_facility_tables(spark, data_dir))
+
+
 def update_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = materialize(changes.update_by_key(*_facility_tables(spark, data_dir)))
     _store_counts(spark, data_dir, "update_by_key", changed.agg(F.count_if(AFFECTED).alias("rows_updated")))
