@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from feelink.operators import changes, cleaning, corrections, export, history, linking, messages, reports, reruns, routing, summary
 from feelink.operators.paging import table_page
+from feelink.operators.relations import Relation, relation_keys
+from feelink.operators.relations import relation_audit as audit_relations
 from feelink.operators.table_changes import AFFECTED, TableChange, apply_changes, remaining
 from feelink.operators.table_changes import save_rows as save_to_table
 from feelink.schemas import ddl
@@ -452,6 +454,23 @@ def facility_changes_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.facility_changes_latest(_t(spark, data_dir, "facility_updates"))
 
 
+def relation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether keys used between the tables find one row each; the failed keys are stored."""
+    lines, orders, customers = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("lineitem", "orders", "customer"))
+    positions, staff = _t(spark, data_dir, "facility_positions"), _t(spark, data_dir, "position_staff")
+    facilities, updates = _facility_tables(spark, data_dir)
+    relations = [
+        Relation(lines, orders, {"l_orderkey": "o_orderkey"}),
+        Relation(orders, customers, {"o_custkey": "c_custkey"}),
+        Relation(positions, staff, {name: name for name in ("yearmon", "area_code", "position_code")}, required=False),
+        Relation(updates, facilities, {"account_id": "account_id"}, required=False),
+    ]
+    keys = materialize(relation_keys(relations))
+    failed = keys.filter("failed").select("relation", "key", "using_rows", F.col("found").alias("rows_found"))
+    overwrite_table(failed, stable_dir(spark, data_dir, "failed_keys"))
+    return audit_relations(keys, len(relations))
+
+
 def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every facility, with the time it counted."""
     return history.facility_history(*_facility_tables(spark, data_dir))

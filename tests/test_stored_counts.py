@@ -6,7 +6,7 @@ import pytest
 
 from feelink.operators import changes
 from feelink.plans import jobs
-from feelink.sources.tables import read_table
+from feelink.sources.tables import read_table, stored_table
 
 
 @pytest.mark.parametrize("job, column", [(jobs.table_overwrite, "rows_written"), (jobs.link_masters, "loaded")])
@@ -37,3 +37,13 @@ def test_facility_changes(spark, odd_dir):
 def test_workbook_scan(spark, odd_dir):
     rows = jobs.workbook_scan(spark, odd_dir)
     assert jobs.stored_counts(spark, odd_dir, "workbook_scan").first().rows_read == rows.count()
+
+
+def test_failed_keys_are_stored(spark, data_root):
+    folder = f"{data_root}/odd"
+    audit = {row.relation: row for row in jobs.relation_audit(spark, folder).collect()}
+    failed = stored_table(spark, jobs.stable_dir(spark, folder, "failed_keys")).toPandas()
+    assert len(audit) == 4 and not failed.empty
+    rows = failed.groupby("relation").using_rows.sum()
+    assert {number: row.failed_rows for number, row in audit.items()} == {number: rows.get(number, 0) for number in audit}
+    assert set(failed.columns) == {"relation", "key", "using_rows", "rows_found"}
