@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feelink.operators import changes, cleaning, corrections, export, history, linking, messages, reports, reruns, routing, summary
+from feelink.operators import changes, cleaning, corrections, directory, export, history, linking, messages, reports, reruns, routing, summary
 from feelink.operators.paging import table_page
 from feelink.operators.relations import Relation, relation_keys
 from feelink.operators.relations import relation_audit as audit_relations
@@ -454,6 +454,11 @@ def facility_changes_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.facility_changes_latest(_t(spark, data_dir, "facility_updates"))
 
 
+def territory_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and district: positions with their representatives and facilities."""
+    return directory.territory_directory(*(_t(spark, data_dir, name) for name in ("facilities", "facility_positions", "position_staff")))
+
+
 def relation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether keys used between the tables find one row each; the failed keys are stored."""
     lines, orders, customers = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("lineitem", "orders", "customer"))

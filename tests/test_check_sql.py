@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feelink.operators import changes, cleaning, history, linking, messages, relations, reports, routing, summary
+from feelink.operators import changes, cleaning, directory, history, linking, messages, relations, reports, routing, summary
 from feelink.plans import disclosure, jobs
 from tests.duck import assert_same, duck
 
@@ -35,6 +35,7 @@ CASES = {
     "file_match_report": (jobs.file_match_report, reports.FILE_MATCH_REPORT_SQL),
     "lost_site_matches": (jobs.lost_site_matches, reports.LOST_SITE_MATCHES_SQL),
     "facility_changes_latest": (jobs.facility_changes_latest, changes.FACILITY_CHANGES_LATEST_SQL),
+    "territory_directory": (jobs.territory_directory, directory.TERRITORY_DIRECTORY_SQL),
     "relation_audit": (jobs.relation_audit, relations.RELATION_AUDIT_SQL),
     "facility_history": (jobs.facility_history, history.FACILITY_HISTORY_SQL),
     "update_by_key": (jobs.update_by_key, changes.UPDATE_BY_KEY_SQL),
