@@ -45,21 +45,25 @@ def relation_keys(relations: Sequence[Relation]) -> DataFrame:
 
 
 def relation_audit(keys: DataFrame, relations: int) -> DataFrame:
-    """One row per relation with the number of keys that find one, no or several rows, and whether it passed."""
+    """One row per relation with the number of keys that find one, no or several rows, and whether it passed.
+
+    Keys are counted where they lie; only one row of figures per relation moves.
+    """
 
     def rows(condition: str):
-        return F.coalesce(F.sum(F.when(F.expr(condition), F.col("using_rows"))), F.lit(0))
+        return F.sum(F.when(F.expr(condition), F.col("using_rows")))
 
-    counted = keys.sparkSession.range(1, relations + 1).select(F.col("id").cast("int").alias("relation")).join(keys, "relation", "left")
-    return counted.groupBy("relation").agg(
+    counted = keys.groupBy("relation").agg(
         rows("found IS NULL").alias("null_rows"),
         F.count("found").alias("keys"),
         F.count_if(F.col("found") == 1).alias("found_one"),
         F.count_if(F.col("found") == 0).alias("found_none"),
         F.count_if(F.col("found") > 1).alias("found_many"),
         rows("failed").alias("failed_rows"),
-        (rows("failed") == 0).alias("passed"),
     )
+    numbers = keys.sparkSession.range(1, relations + 1).select(F.col("id").cast("int").alias("relation"))
+    figures = numbers.join(counted, "relation", "left").fillna(0)
+    return figures.withColumn("passed", F.col("failed_rows") == 0)
 
 
 def _audit_sql(number: int, using: str, used: str, columns: dict[str, str], required: bool) -> str:
