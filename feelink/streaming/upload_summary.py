@@ -24,7 +24,7 @@ def _stored_totals(spark: SparkSession, store_dir: str) -> BucketedTable:
 
 def summarise_batch(spark: SparkSession, batch_id: int, store_dir: str, doctors: DataFrame, facilities: DataFrame) -> None:
     """Link the workbooks of one batch and merge their totals into the stored ones."""
-    linked = linking.link_masters(batch_payments(spark, store_dir, batch_id), doctors, facilities)
+    linked = linking.link_masters(materialize(batch_payments(spark, store_dir, batch_id)), doctors, facilities)
     _stored_totals(spark, store_dir).merge(materialize(summary.partial_totals(linked)), batch_id, summary.merged_totals)
 
 
