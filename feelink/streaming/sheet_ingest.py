@@ -4,8 +4,9 @@ Rows of one workbook may arrive in several batches, late, or twice.  The
 cutoff of a file depends on all of its rows, so a batch cannot be cleaned on
 its own.  Each batch instead:
 
-1. stores its raw rows under ``raw/batch=<id>`` (a replay overwrites the same
-   folder), partitioned by a hash bucket of the file name;
+1. stores the raw cells that payments are made of under ``raw/batch=<id>`` (a
+   replay overwrites the same folder), partitioned by a hash bucket of the file
+   name and in sheet order, in which they take the least room;
 2. recomputes the clean payments of every bucket it touched, from all raw
    rows stored for those buckets, with the batch cleaning operator;
 3. replaces just those buckets of the payments table (dynamic partition
@@ -25,12 +26,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feelink.operators import cleaning
-from feelink.schemas import FEE_ROWS, PAYMENTS
+from feelink.schemas import CELL_COLUMNS, FEE_ROWS, PAYMENTS
 from feelink.streaming.common import BUCKETS, FILES_OF_ANY_AGE, exists
 
+RAW_COLUMNS = ["source_file", "sheet_name", "sheet_row", *CELL_COLUMNS]
 # Stored raw rows: the sheet rows plus the folder keys they are written under.
 RAW_STORE = T.StructType(
-    FEE_ROWS.fields + [T.StructField("file_bucket", T.IntegerType()), T.StructField("batch", T.LongType())]
+    [FEE_ROWS[name] for name in RAW_COLUMNS]
+    + [T.StructField("file_bucket", T.IntegerType()), T.StructField("batch", T.LongType())]
 )
 
 
@@ -50,8 +53,8 @@ def merge_batch(
     spark = batch.sparkSession
     raw_dir = os.path.join(store_dir, "raw")
     out_dir = os.path.join(store_dir, "payments")
-    keyed = batch.withColumn("file_bucket", file_bucket(buckets=buckets))
-    keyed.write.mode("overwrite").partitionBy("file_bucket").parquet(os.path.join(raw_dir, f"batch={batch_id}"))
+    keyed = batch.select(*RAW_COLUMNS, file_bucket(buckets=buckets).alias("file_bucket"))
+    keyed.sortWithinPartitions("file_bucket", "source_file", "sheet_row").write.mode("overwrite").partitionBy("file_bucket").parquet(os.path.join(raw_dir, f"batch={batch_id}"))
     touched = [r["file_bucket"] for r in keyed.select("file_bucket").distinct().collect()]
     if not touched:
         return
