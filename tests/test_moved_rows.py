@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from feelink.operators import cleaning, linking
 from feelink.schemas import DOCTORS, FACILITIES, FEE_ROWS
+from feelink.streaming import sheet_ingest
 from tests.moved import exchanges, large_tables
 
 
@@ -50,3 +51,10 @@ def test_linking_moves_payments_once(spark):
         linked = linking.link_masters(stored, doctors, facilities)
         assert exchanges(linked, "title") == 1
         assert linked.count() == 28
+
+
+def test_stream_stores_only_cells_of_payments(spark, tmp_path):
+    sheet_ingest.merge_batch(_rows(spark, range(2, 9)), 0, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/raw")
+    assert set(stored.columns) == {*sheet_ingest.RAW_COLUMNS, "file_bucket", "batch"}
+    assert sheet_ingest.stored_payments(spark, str(tmp_path)).count() == 7
