@@ -7,8 +7,10 @@ empty text as NULL; codes are padded and amounts parsed leniently.
 
 The cutoff is found from short stretches of each file, of which only a bit mask
 of the row numbers present is kept, rather than with a window over each file.
-The rows themselves are dealt out once, by file and block of rows, so a file
-holding a large share of all rows never lands in a single task.
+The rows themselves meet the cutoffs by file and block of rows, so a file
+holding a large share of all rows never lands in a single task.  Only rows of
+files uploaded more than once have copies to drop; the others stay where they
+are read while the cutoffs are few enough to be sent to every task.
 """
 
 from __future__ import annotations
@@ -53,7 +55,8 @@ def sheet_cutoffs(rows: DataFrame, start_row: int = START_ROW) -> DataFrame:
 
     ``rows`` are sheet rows, copies included or not.  Returns ``source_file``,
     ``cutoff_row`` (NULL when every row is read), ``cause`` ('blank_name' or
-    'missing_row'), ``blank_row``, ``missing_row`` and ``last_row``.
+    'missing_row'), ``blank_row``, ``missing_row``, ``last_row`` and
+    ``repeated`` (whether any row number occurs more than once).
     """
     offset = F.col("sheet_row") - F.lit(start_row)
     # One row per stretch of a file, read three ways below; bit k of ``seen`` tells that its k-th row number is present.
@@ -66,10 +69,17 @@ def sheet_cutoffs(rows: DataFrame, start_row: int = START_ROW) -> DataFrame:
             F.when(_is_blank("payee_name"), F.col("sheet_row")).alias("blank"),
         )
         .groupBy("source_file", "stretch")
-        .agg(F.bit_or("bit").alias("seen"), F.min("blank").alias("blank_row"), F.max("sheet_row").alias("last_row"))
+        .agg(
+            F.bit_or("bit").alias("seen"),
+            F.count(F.lit(1)).alias("rows"),
+            F.min("blank").alias("blank_row"),
+            F.max("sheet_row").alias("last_row"),
+        )
     )
     per_file = stretches.groupBy("source_file").agg(
-        F.min("blank_row").alias("blank_row"), F.max("last_row").alias("last_row")
+        F.min("blank_row").alias("blank_row"),
+        F.max("last_row").alias("last_row"),
+        F.bool_or(F.col("rows") > F.bit_count("seen")).alias("repeated"),
     )
     # How many row numbers are present before the first missing one.
     leading = F.bit_count(F.col("seen").bitwiseAND(F.bitwise_not(F.col("seen") + 1)))
@@ -92,6 +102,7 @@ def sheet_cutoffs(rows: DataFrame, start_row: int = START_ROW) -> DataFrame:
         "source_file",
         "blank_row",
         "last_row",
+        "repeated",
         F.when(F.col("first_gap") <= F.col("last_row"), F.col("first_gap")).alias("missing_row"),
     )
     cutoff = F.least(F.col("blank_row"), F.col("missing_row"))
@@ -105,6 +116,7 @@ def sheet_cutoffs(rows: DataFrame, start_row: int = START_ROW) -> DataFrame:
         "blank_row",
         "missing_row",
         "last_row",
+        "repeated",
     )
 
 
@@ -112,9 +124,8 @@ def kept_rows(fee_rows: DataFrame, sheet: str = PAYMENT_SHEET, start_row: int =
     """Distinct raw sheet rows before each file's cutoff, cells still as text.
 
     Every row number before the cutoff is present, so the blocks to keep follow
-    from the cutoffs alone.  Rows are dealt out by file and block; that serves
-    the join and ``distinct``, and keeps neighbours, which share their file
-    name, together.
+    from the cutoffs alone.  They are stored, so that their size is known when
+    the join with the rows is planned.
     """
     rows = _cells(fee_rows, sheet, start_row)
 
@@ -122,25 +133,21 @@ def kept_rows(fee_rows: DataFrame, sheet: str = PAYMENT_SHEET, start_row: int =
         return F.call_function("div", row - F.lit(start_row), F.lit(BLOCK_ROWS))
 
     end = F.coalesce(F.col("cutoff_row"), F.col("last_row") + 1)
-    blocks = (
+    blocks = materialize(
         sheet_cutoffs(rows, start_row)
-        .select("source_file", end.alias("end_row"))
+        .select("source_file", "repeated", end.alias("end_row"))
         .filter(F.col("end_row") > start_row)
-        .select(
-            "source_file",
-            "end_row",
-            F.explode(F.sequence(F.lit(0).cast("bigint"), block(F.col("end_row") - 1))).alias("block"),
-        )
+        .select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), block(F.col("end_row") - 1))).alias("block"))
     )
-    return (
+    kept = (
         rows.withColumn("block", block(F.col("sheet_row")))
-        .repartition("source_file", "block")
         .join(blocks, ["source_file", "block"])
         .filter(F.col("sheet_row") < F.col("end_row"))
         .drop("end_row")
-        .distinct()
-        .drop("block")
     )
+    if not blocks.filter("repeated").isEmpty():
+        kept = kept.filter("NOT repeated").unionByName(kept.filter("repeated").distinct())
+    return kept.drop("block", "repeated")
 
 
 def type_cells(raw: DataFrame, start_row: int = START_ROW) -> DataFrame:

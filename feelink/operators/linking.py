@@ -210,9 +210,11 @@ def facility_pass(
     ``pairs`` are the stored ``facility_pairs``, for callers that list candidates too.
     """
     stats = facility_term_stats(facility_pairs(with_rows, facilities, literal) if pairs is None else pairs, facilities)
+    # Only rows in the pass meet the candidates; the others need not move.
+    in_pass = with_rows.filter("site_in_pass")
+    searched = in_pass.join(stats, in_pass["site_name"].eqNullSafe(stats["term"]), "left").drop("term")
     return (
-        with_rows.join(stats, with_rows["site_name"].eqNullSafe(stats["term"]) & with_rows["site_in_pass"], "left")
-        .drop("term")
+        searched.unionByName(with_rows.filter("NOT site_in_pass"), allowMissingColumns=True)
         .withColumn("site_cands", F.when(F.col("site_in_pass"), F.coalesce(F.col("site_cands"), F.lit(0))))
         .withColumn("site_rows", F.when(F.col("site_in_pass"), F.col("site_rows")))
         .withColumn("site_joined", (F.col("site_rows") * F.greatest(F.col("site_cands"), F.lit(1))).cast("bigint"))

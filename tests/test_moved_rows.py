@@ -5,7 +5,7 @@ from __future__ import annotations
 from feelink.operators import cleaning, linking
 from feelink.schemas import DOCTORS, FACILITIES, FEE_ROWS
 from feelink.streaming import sheet_ingest
-from tests.moved import exchanges, large_tables
+from tests.moved import exchanges, fixed_plans, large_tables
 
 
 def _rows(spark, numbers, blank=(), name="f.xlsx"):
@@ -21,6 +21,18 @@ def test_cleaning_moves_rows_once(spark):
         assert exchanges(cleaning.clean_payments(_rows(spark, range(2, 9))), "title") <= 1
 
 
+def test_only_repeated_uploads_move_to_be_cleaned(spark):
+    once, twice = _rows(spark, range(2, 9)), _rows(spark, range(2, 9), name="twice.xlsx")
+    mixed = once.unionByName(twice).unionByName(twice)
+    with fixed_plans(spark):
+        assert exchanges(cleaning.clean_payments(once), "title") == 0
+        assert exchanges(cleaning.clean_payments(mixed), "title") == 1
+    with large_tables(spark):
+        cleaned = cleaning.clean_payments(mixed)
+        assert exchanges(cleaned, "title", reused=False) == 1
+        assert cleaned.count() == 14
+
+
 def test_cutoffs_at_the_ends_of_stretches_and_blocks(spark):
     long = cleaning.START_ROW + cleaning.BLOCK_ROWS
     stretch = cleaning.START_ROW + cleaning.STRETCH_ROWS
