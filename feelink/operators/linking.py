@@ -121,6 +121,16 @@ def link_cases(payments: DataFrame) -> DataFrame:
     return payments.groupBy(*LINK_CELLS).agg(F.count(F.lit(1)).alias("payments"))
 
 
+def payment_groups(payments: DataFrame) -> DataFrame:
+    """Payments alike in category and the cells that linking looks at, as one row: what a summary needs of them.
+
+    Each row has their number as ``payments``, their total ``amount`` and greatest ``dept``.
+    """
+    return payments.groupBy(*LINK_CELLS, "category").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum(F.col("amount").cast("decimal(38,0)")).alias("amount"), F.max("dept").alias("dept")
+    )
+
+
 def _with_case(rows: DataFrame, cases: DataFrame) -> DataFrame:
     found = cases.withColumnsRenamed({name: f"_{name}" for name in LINK_CELLS})
     same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in LINK_CELLS]
@@ -263,7 +273,8 @@ def link_plan(
 def linked_rows(plan: DataFrame, doctors: DataFrame, facilities: DataFrame, keep_site_match: bool = False) -> DataFrame:
     """The linked table: payment fields plus master fields, one row per
     combination of masters a payment links to.  A case plan gives the same
-    for cases, with the cells of the case as the only payment fields."""
+    for cases, with the cells of the case and its number of ``payments`` as
+    the only payment fields."""
     doc_matched = F.coalesce(F.col("doc_status") == "matched", F.lit(False))
     site_matched = F.coalesce(F.col("site_status") == "matched", F.lit(False))
     docs = active_doctors(doctors).select(
@@ -301,7 +312,7 @@ def linked_rows(plan: DataFrame, doctors: DataFrame, facilities: DataFrame, keep
         return F.when(site_matched, F.col("site_match." + matched_field)).otherwise(from_code)
 
     return rows.select(
-        *(name for name in PAYMENT_FIELDS if name in plan.columns),
+        *(name for name in [*PAYMENT_FIELDS, "payments"] if name in plan.columns),
         payee("contact_id", "contact_id").alias("m_contact_id"),
         payee("payee_code", "payee_code").alias("m_payee_code"),
         payee("name", "name").alias("m_payee_name"),
@@ -343,7 +354,12 @@ def link_masters(
     literal: bool = False,
     keep_site_match: bool = False,
 ) -> DataFrame:
-    """All three passes: the linked table.  Reads ``payments`` twice."""
+    """All three passes: the linked table.  Reads ``payments`` twice.
+
+    ``payment_groups`` are linked as they are, each row for all its payments.
+    """
+    if "payments" in payments.columns:
+        return linked_rows(case_plan(payments, doctors, facilities, literal, keep_site_match), doctors, facilities, keep_site_match)
     plan = case_plan(link_cases(payments), doctors, facilities, literal, keep_site_match)
     return of_payments(payments, linked_rows(plan, doctors, facilities, keep_site_match))
 

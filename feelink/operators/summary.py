@@ -42,13 +42,15 @@ PARTIAL_TOTALS = T.StructType(
 def partial_totals(linked: DataFrame) -> DataFrame:
     """Payments, amount and greatest department per doctor, facility and category, for rows with a master facility code.
 
-    Partial totals of different payments merge into those of all of them, see ``merged_totals``.
+    Partial totals of different payments merge into those of all of them, see ``merged_totals``.  Linked rows may each stand
+    for several ``payments``, see ``linking.payment_groups``.
     """
     reported = linked.filter(F.col("m_site_code").isNotNull()).withColumn(
         "display_name", F.coalesce("m_payee_name", "payee_name")
     )
+    payments = F.sum("payments") if "payments" in linked.columns else F.count(F.lit(1))
     return reported.groupBy(*GROUP_COLUMNS).agg(
-        F.count(F.lit(1)).alias("payments"), F.sum(F.col("amount").cast("decimal(38,0)")).alias("amount"), F.max("dept").alias("dept")
+        payments.alias("payments"), F.sum(F.col("amount").cast("decimal(38,0)")).alias("amount"), F.max("dept").alias("dept")
     )
 
 

@@ -132,6 +132,11 @@ def linked(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.link_masters(materialize(payments(spark, data_dir)), *masters(spark, data_dir))
 
 
+def linked_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linked table with a row for all payments that a summary need not tell apart."""
+    return linking.link_masters(linking.payment_groups(payments(spark, data_dir)), *masters(spark, data_dir))
+
+
 def store_links(
     spark: SparkSession,
     data_dir: str,
@@ -265,12 +270,12 @@ def plan_reruns(spark: SparkSession, data_dir: str, requests: DataFrame) -> Data
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary, stored and read back."""
-    rows = summary.payment_summary(linked(spark, data_dir))
+    rows = summary.payment_summary(linked_groups(spark, data_dir))
     return overwrite_table(rows, stable_dir(spark, data_dir, "payment_summary"))
 
 
 def payment_summary_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.payment_summary(linked(spark, data_dir), by_code=True)
+    return summary.payment_summary(linked_groups(spark, data_dir), by_code=True)
 
 
 def paginate(spark: SparkSession, data_dir: str, page: int = 3, items_per_page: int = 50) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from feelink.operators import cleaning, linking
+from pyspark.sql import functions as F
+
+from feelink.operators import cleaning, linking, summary
 from feelink.schemas import DOCTORS, FACILITIES, FEE_ROWS
 from feelink.streaming import sheet_ingest
+from tests.duck import spark_rows
 from tests.moved import exchanges, fixed_plans, large_tables
 
 
@@ -70,3 +73,21 @@ def test_stream_stores_only_cells_of_payments(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/raw")
     assert set(stored.columns) == {*sheet_ingest.RAW_COLUMNS, "file_bucket", "batch"}
     assert sheet_ingest.stored_payments(spark, str(tmp_path)).count() == 7
+
+
+def test_summary_of_payment_groups(spark):
+    payments = cleaning.clean_payments(_rows(spark, range(2, 90), name="a").unionByName(_rows(spark, range(2, 50), name="b")))
+    payments = payments.withColumn("site_code", F.lit("1234"))
+    names = [("d1", "000001", "Doctor 1", "K", 0), ("d2", "000001", "Doctor 2", None, None), ("d3", "000007", "Doctor 3", None, 0)]
+    doctors = spark.createDataFrame(names, DOCTORS)
+    facilities = spark.createDataFrame([(1, "12", "34", "Clinic", None, None, 0)], FACILITIES)
+    groups = linking.payment_groups(payments)
+    assert groups.count() == 7
+    for by_code in (False, True):
+        of_groups, of_rows = (
+            summary.payment_summary(linking.link_masters(rows, doctors, facilities), by_code) for rows in (groups, payments)
+        )
+        assert spark_rows(of_groups) == spark_rows(of_rows)
+        assert of_groups.count() > 0
+    with large_tables(spark):
+        assert exchanges(linking.link_masters(groups, doctors, facilities), "source_file") == 0
